@@ -30,3 +30,19 @@ def test_matches_sql(spark, sf001, query, sql):
 
 def test_sorted_word_count_order(spark, sf001):
     assert_matches(lines.sorted_word_count(spark, sf001), sf001, lines.SORTED_WORD_COUNT_SQL, ordered=True)
+
+
+ODD_CASES = [
+    (lines.document_word_count, lines.DOCUMENT_WORD_COUNT_SQL),
+    (lines.source_char_totals, lines.SOURCE_CHAR_TOTALS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_odd_tables(spark, query, sql):
+    import os
+
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    assert_matches(query(spark, odd), odd, sql)
