@@ -1,75 +1,55 @@
 """Continuous word counts with Structured Streaming.
 
 A stream of text (files landing in a folder, or rows landing in a table)
-or of partial count rows is processed in micro-batches. Each micro-batch
-is aggregated on its own (map-side partial counts, one shuffle on
-``word``) and folded into a running totals table with ``foreachBatch``:
-
-* the totals table is a :class:`VersionedTable`, so each micro-batch
-  publishes one new version atomically and readers always see whole
-  micro-batches;
-* the micro-batch id is committed in the table's log together with the
-  totals, so a micro-batch that Spark replays after a failure or restart
-  (it replays the same input for the same id) is recognised and skipped;
-* the stream's own progress (which files or rows were taken) is kept in
-  its checkpoint folder, so a stopped stream resumes where it stopped and
-  takes files that arrived meanwhile.
-
-The totals table is the only state: no separate streaming state store holds
-a second copy of the vocabulary. No window or watermark drops late rows:
-every row counts whenever it arrives.
+or of partial count rows is aggregated by word with Spark's stateful
+streaming aggregation: the running total of every word lives in the
+query's state store, partitioned by word across the shuffle partitions and
+checkpointed with the query's progress. In update mode each micro-batch
+emits only the words whose totals changed, and ``foreachBatch`` publishes
+them to a :class:`TotalsChangelog`:
+
+* work per micro-batch is proportional to the rows and words it touched,
+  never to the size of the vocabulary;
+* the micro-batch id names each publication, so a micro-batch that Spark
+  replays after a failure or restart (same id, same rows) is published
+  once;
+* the stream's progress (which files or rows were taken) and its state
+  are in its checkpoint folder, so a stopped stream resumes where it
+  stopped and takes files that arrived meanwhile.
+
+No window or watermark drops late rows: every row counts whenever it
+arrives, so state holds one entry per distinct word. For vocabularies
+larger than executor memory, run the session with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass`` set to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lextally.functions.text import repair_utf8, tokens_of
-from lextally.operators.counts import merge_counts, word_count
-from lextally.sinks.versioned import VersionedTable
-
-
-def create_totals(table: VersionedTable, spark: SparkSession) -> int:
-    """Publish an empty running totals table."""
-    return table.commit(
-        spark.createDataFrame([], "word STRING, cnt BIGINT"),
-        spark.createDataFrame([], "batch_id BIGINT"),
-        expected=None,
-    )
-
-
-def add_to_totals(table: VersionedTable, counts: DataFrame, batch_id: int) -> int | None:
-    """Add ``counts`` (``word``, ``cnt``) into the totals as micro-batch
-    ``batch_id``; do nothing if that micro-batch was already applied.
-    Return the published version, or None when skipped."""
-    spark = counts.sparkSession
-    current = table.current_version()
-    if current is None:
-        current = create_totals(table, spark)
-    log = table.read_log(current).select("batch_id")
-    if log.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0:
-        return None
-    merged = merge_counts(table.read(current).select("word", "cnt"), counts)
-    new_log = log.unionByName(spark.createDataFrame([(int(batch_id),)], "batch_id BIGINT"))
-    return table.commit(merged, new_log, expected=current)
+from lextally.operators.counts import word_count
+from lextally.sinks.changelog import TotalsChangelog
 
 
 def _start(
-    stream: DataFrame,
-    per_batch: Callable[[DataFrame], DataFrame],
-    table: VersionedTable,
+    totals_stream: DataFrame,
+    totals: TotalsChangelog,
     checkpoint: str,
     trigger: dict | None,
     query_name: str | None,
 ) -> StreamingQuery:
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        add_to_totals(table, per_batch(batch), batch_id)
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        totals.publish(changed, batch_id)
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = (
+        totals_stream.writeStream.outputMode("update")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint)
+    )
     if trigger:
         writer = writer.trigger(**trigger)
     if query_name:
@@ -85,7 +65,8 @@ def text_stream(
 ) -> DataFrame:
     """Lines of the files landing under ``folder`` as a stream (``value``),
     with the batch text reader's rules: codec by suffix, leading
-    byte-order mark dropped, hidden names skipped at every level."""
+    byte-order mark dropped, lines ending at LF, CR or CRLF, hidden names
+    skipped at every level. Each file is taken once."""
     reader = spark.readStream.format("text")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
@@ -96,33 +77,28 @@ def text_stream(
 
 def start_word_count(
     stream: DataFrame,
-    table: VersionedTable,
+    totals: TotalsChangelog,
     checkpoint: str,
     col: str = "value",
     trigger: dict | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``table`` holding the running word counts of the text column
-    ``col`` of ``stream``; one new version per micro-batch."""
-
-    def per_batch(batch: DataFrame) -> DataFrame:
-        return word_count(batch, tokens=tokens_of(repair_utf8(col)))
-
-    return _start(stream, per_batch, table, checkpoint, trigger, query_name)
+    """Keep ``totals`` holding the running word counts of the text column
+    ``col`` of ``stream``; one publication of changed words per
+    micro-batch."""
+    counts = word_count(stream, tokens=tokens_of(repair_utf8(col)))
+    return _start(counts, totals, checkpoint, trigger, query_name)
 
 
 def start_count_merge(
     stream: DataFrame,
-    table: VersionedTable,
+    totals: TotalsChangelog,
     checkpoint: str,
     trigger: dict | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``table`` holding the running totals of a stream of partial
-    count rows (``word``, ``cnt``); only words present in a micro-batch
-    change."""
-
-    def per_batch(batch: DataFrame) -> DataFrame:
-        return merge_counts(batch.select("word", "cnt"))
-
-    return _start(stream, per_batch, table, checkpoint, trigger, query_name)
+    """Keep ``totals`` holding the running totals of a stream of partial
+    count rows (``word``, ``cnt``); each micro-batch updates only the words
+    it holds. Rows add as given."""
+    merged = stream.groupBy("word").agg(F.sum(F.col("cnt").cast("bigint")).alias("cnt"))
+    return _start(merged, totals, checkpoint, trigger, query_name)
