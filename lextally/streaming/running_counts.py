@@ -41,6 +41,7 @@ def _start(
     checkpoint: str,
     trigger: dict | None,
     query_name: str | None,
+    state_partitions: int | None,
 ) -> StreamingQuery:
     def publish(changed: DataFrame, batch_id: int) -> None:
         totals.publish(changed, batch_id)
@@ -54,7 +55,18 @@ def _start(
         writer = writer.trigger(**trigger)
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    # The stream takes its own copy of the session settings when it starts,
+    # and the number of state partitions is fixed in its checkpoint from the
+    # first run on; the session's own setting is put back at once.
+    spark = totals_stream.sparkSession
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def text_stream(
@@ -82,12 +94,15 @@ def start_word_count(
     col: str = "value",
     trigger: dict | None = None,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``totals`` holding the running word counts of the text column
     ``col`` of ``stream``; one publication of changed words per
-    micro-batch."""
+    micro-batch. ``state_partitions`` sets how many partitions hold the
+    running totals when the stream first starts (default: the session's
+    shuffle partitions); size it to the vocabulary, not to one batch."""
     counts = word_count(stream, tokens=tokens_of(repair_utf8(col)))
-    return _start(counts, totals, checkpoint, trigger, query_name)
+    return _start(counts, totals, checkpoint, trigger, query_name, state_partitions)
 
 
 def start_count_merge(
@@ -96,9 +111,11 @@ def start_count_merge(
     checkpoint: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``totals`` holding the running totals of a stream of partial
     count rows (``word``, ``cnt``); each micro-batch updates only the words
-    it holds. Rows add as given."""
+    it holds. Rows add as given. ``state_partitions`` as in
+    :func:`start_word_count`."""
     merged = stream.groupBy("word").agg(F.sum(F.col("cnt").cast("bigint")).alias("cnt"))
-    return _start(merged, totals, checkpoint, trigger, query_name)
+    return _start(merged, totals, checkpoint, trigger, query_name, state_partitions)
