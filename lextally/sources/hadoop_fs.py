@@ -60,3 +60,24 @@ def read_small(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def list_visible_files(spark: SparkSession, root: str, recursive: bool = True) -> list[str]:
+    """URIs of the files under folder ``root`` (its subfolders too when
+    ``recursive``), skipping any name below ``root`` that starts with ``_``
+    or ``.``, as Spark's file sources do. Empty files are included (file
+    scans leave them out)."""
+    fs, p = _fs_and_path(spark, root)
+    out = []
+    pending = [p]
+    while pending:
+        for status in fs.listStatus(pending.pop()):
+            name = str(status.getPath().getName())
+            if name.startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                if recursive:
+                    pending.append(status.getPath())
+            else:
+                out.append(str(status.getPath().toString()))
+    return sorted(out)
