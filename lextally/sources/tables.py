@@ -4,23 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lextally.sources import hadoop_fs
+
+# Largest input that is ever redistributed before tokenizing. Shuffling this
+# much raw text costs less than tokenizing it on too few cores; beyond it
+# the scan's own splits are used as they are.
+SPREAD_MAX_BYTES = 1 << 30
+
+# Inputs made of more files than this are not sized file by file.
+SPREAD_MAX_FILES = 1000
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Give a coarse scan at least one partition per core.
+def spread_input(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Give a small, coarse scan one partition per core.
 
-    A Parquet scan splits by row group; a small table written as one row
-    group is read by one task, so tokenizing it would run on one core. When
-    the scan has fewer partitions than the cluster's default parallelism,
-    rows are redistributed round-robin (deterministically, so a lost task
-    recomputes the same split). Large inputs already have many splits and
-    pass through untouched, so no raw text is shuffled at scale."""
+    A Parquet scan splits by row group, so a small table written as one or
+    two row groups is read by one or two tasks, and tokenizing it would run
+    on one or two cores. When the scan has fewer partitions than the
+    cluster's default parallelism and its files hold at most ``max_bytes``,
+    rows are redistributed round-robin (Spark makes this deterministic, so
+    a lost task recomputes the same split). Larger inputs keep their scan
+    splits: shuffling their raw text would cost more than it saves."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    files = df.inputFiles()
+    if not files or len(files) > SPREAD_MAX_FILES:
+        return df
+    if hadoop_fs.total_size(spark, list(files)) > max_bytes:
+        return df
+    return df.repartition(cores)

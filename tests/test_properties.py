@@ -159,3 +159,12 @@ def test_approx_vocabulary_edges(spark):
     forward = approx_vocabulary(df.repartition(1).sortWithinPartitions("value")).first()
     backward = approx_vocabulary(df.repartition(3).sortWithinPartitions(F.col("value").desc())).first()
     assert forward.n_words_est == backward.n_words_est
+
+
+def test_spread_only_small_coarse_inputs(spark, sf001):
+    from lextally.sources.tables import spread_input
+
+    df = read_table(spark, sf001, "documents").select("text")
+    cores = spark.sparkContext.defaultParallelism
+    assert spread_input(df).rdd.getNumPartitions() == max(cores, df.rdd.getNumPartitions())
+    assert spread_input(df, max_bytes=1).rdd.getNumPartitions() == df.rdd.getNumPartitions()
