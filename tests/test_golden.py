@@ -221,3 +221,32 @@ def test_sequence_input(spark, tmp_dir):
     m = run_word_count(spark, f"{tmp_dir}/seq", f"{tmp_dir}/out", input_format="sequence")
     assert counts(spark, f"{tmp_dir}/out") == {"a": 2, "b": 1, "c": 1}
     assert m["n_records"] == 2
+
+
+def test_merge_count_folders(spark, tmp_dir):
+    from lextally.plans.merge_files import merge_count_folders
+
+    write(f"{tmp_dir}/run1/part-00000", b"a\t2147483647\nb\t1\n")
+    write(f"{tmp_dir}/run1/part-00001", b"a\t1\n")
+    write(f"{tmp_dir}/run2/part-00000", b"b\t2\nc\"\t5\n")
+    merge_count_folders(spark, [f"{tmp_dir}/run1", f"{tmp_dir}/run2"], f"{tmp_dir}/out")
+    assert read_output(f"{tmp_dir}/out") == b"a\t2147483648\nb\t3\nc\"\t5\n"
+    assert len(part_files(f"{tmp_dir}/out")) == 1
+
+
+def test_merge_rejects_malformed_lines(spark, tmp_dir):
+    from lextally.plans.merge_files import merge_count_folders
+
+    write(f"{tmp_dir}/run1/part-00000", b"a\t1\nno count here\n")
+    with pytest.raises(Exception):
+        merge_count_folders(spark, [f"{tmp_dir}/run1"], f"{tmp_dir}/out")
+
+
+def test_separator_inside_word(spark, tmp_dir):
+    from lextally.sinks.text import read_count_lines, write_counts
+
+    df = spark.createDataFrame([("a=b", 3), ("=", 1)], "word STRING, cnt BIGINT")
+    write_counts(df, f"{tmp_dir}/out", sep="=")
+    assert read_output(f"{tmp_dir}/out") == b"==1\na=b=3\n"
+    back = sorted((r.word, r.cnt) for r in read_count_lines(spark, f"{tmp_dir}/out", sep="=").collect())
+    assert back == [("=", 1), ("a=b", 3)]
