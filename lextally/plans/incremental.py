@@ -1,10 +1,19 @@
 """Keeping a stored word count table up to date as files arrive.
 
-Each run lists the files under the input folder (names only), keeps those
-not recorded in the table's log, counts only them and adds their counts to
-the stored totals. The new totals and the grown file log are published
-together as one new version (see :class:`VersionedTable`), so a run that
-stops part way changes nothing and a repeated run finds no new file.
+Two ways are offered:
+
+* :func:`run_incremental_word_count` runs a file stream on an
+  ``availableNow`` trigger: Spark's file source records which files were
+  taken, the running totals live in the stream's state, and each run
+  publishes only the words it changed. Work per run follows the new files.
+* :func:`add_new_files` is a plain batch run: it lists the files under the
+  input folder (names only), keeps those not in the table's log, counts
+  them and publishes the new totals and the grown file log together as
+  one new version of a :class:`VersionedTable`. Each run rewrites the
+  totals, which suits tables that are read far more often than updated.
+
+Either way a run that stops part way changes nothing visible, and a
+repeated run finds no new file.
 """
 
 from __future__ import annotations
@@ -14,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lextally.functions.text import repair_utf8, tokens_of
 from lextally.operators.counts import word_count
+from lextally.sinks.changelog import TotalsChangelog
 from lextally.sinks.versioned import VersionedTable
 
 
@@ -60,3 +70,36 @@ def add_new_files(spark: SparkSession, table: VersionedTable, root: str, recursi
     )
     log = counted.unionByName(spark.createDataFrame([(p,) for p in paths], "path STRING"))
     return table.commit(merged, log, expected=current)
+
+
+def run_incremental_word_count(
+    spark: SparkSession,
+    root: str,
+    totals: TotalsChangelog,
+    checkpoint: str,
+    state_partitions: int | None = None,
+) -> int | None:
+    """One run of the incremental word count as a file stream on an
+    ``availableNow`` trigger: take every readable file under ``root`` that
+    earlier runs (sharing ``checkpoint``) have not taken, add its words to
+    the running totals, publish the changed words, then fold the
+    publications into a snapshot of the totals. Returns the last published
+    micro-batch id.
+
+    The stream's checkpoint is the record of counted files and of the
+    running totals; a run with no new file adds nothing, and a run stopped
+    part way resumes at its last committed micro-batch. Work per run
+    follows the new files, not the size of the table."""
+    from lextally.streaming.running_counts import start_word_count, text_stream
+
+    query = start_word_count(
+        text_stream(spark, root),
+        totals,
+        checkpoint,
+        trigger={"availableNow": True},
+        state_partitions=state_partitions,
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return totals.compact()

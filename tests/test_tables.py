@@ -75,3 +75,23 @@ def test_incremental_counts_new_files_only(spark, tmp_dir):
     v = add_new_files(spark, table, root)
     assert add_new_files(spark, table, root) == v
     assert rows(table.read()) == [("x", 2), ("y", 1)]
+
+
+def test_incremental_stream_runs(spark, tmp_dir):
+    from lextally.plans.incremental import run_incremental_word_count
+
+    root = f"{tmp_dir}/in"
+    os.makedirs(f"{root}/day")
+    with open(f"{root}/a.txt", "w") as f:
+        f.write("x y\n")
+    totals = TotalsChangelog(spark, f"{tmp_dir}/totals")
+    ck = f"{tmp_dir}/ck"
+    run_incremental_word_count(spark, root, totals, ck, state_partitions=2)
+    assert rows(totals.read()) == [("x", 1), ("y", 1)]
+    with open(f"{root}/day/b.txt", "w") as f:
+        f.write("x z\n")
+    with open(f"{root}/_skip", "w") as f:
+        f.write("never\n")
+    last = run_incremental_word_count(spark, root, totals, ck, state_partitions=2)
+    assert run_incremental_word_count(spark, root, totals, ck, state_partitions=2) == last
+    assert rows(totals.read()) == [("x", 2), ("y", 1), ("z", 1)]
