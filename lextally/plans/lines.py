@@ -6,8 +6,8 @@ constants beside them state the same results in plain SQL over the tables
 as views of the same names; the tests compare the two.
 
 Text columns are read with only the columns a query needs (Parquet column
-pruning) and spread over the cluster's cores when the scan is coarser than
-that (:func:`spread_input`).
+pruning) and spread over the cluster's cores when the scan is small and
+coarser than that (:func:`read_table_spread`).
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from lextally.operators.sketches import approx_vocabulary
 from lextally.operators.tokens import token_pairs, tokenize
 from lextally.session import new_work_dir
 from lextally.sinks.text import write_counts
-from lextally.sources.tables import read_table, spread_input
+from lextally.sources.tables import read_table, read_table_spread
 
 # Tokens as SQL: maximal runs of characters other than space, tab, LF, CR
 # and form feed.
@@ -34,7 +34,7 @@ def _tokens_sql(col: str) -> str:
 
 
 def _lines(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    return spread_input(read_table(spark, tables_dir, "text_lines").select(*cols))
+    return read_table_spread(spark, tables_dir, "text_lines", *cols)
 
 
 # -- word counts -------------------------------------------------------------
@@ -60,7 +60,7 @@ GROUP BY word
 
 def document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact frequency of every distinct token of ``documents.text``."""
-    docs = spread_input(read_table(spark, tables_dir, "documents").select("text"))
+    docs = read_table_spread(spark, tables_dir, "documents", "text")
     return word_count(docs, "text")
 
 

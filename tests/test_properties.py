@@ -134,14 +134,17 @@ def test_word_count_plan(spark, sf001):
     plan = plan_of(line_plans.line_word_count(spark, sf001))
     assert "partial_count" in plan
     assert plan.count("hashpartitioning(word") == 1
-    assert "ReadSchema: struct<value:string>" in plan
+    read_schema = re.search(r"ReadSchema: (struct<[^\n]*>)", plan).group(1)
+    # Only the text column is read (plus the row position used to spread
+    # a small table over the cores).
+    assert read_schema in ("struct<value:string>", "struct<value:string,_tmp_metadata_row_index:bigint>")
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_metrics_plan_has_no_join(spark, sf001):
     plan = plan_of(line_plans.source_metrics(spark, sf001))
     assert "Join" not in plan
-    assert "ReadSchema: struct<source:string,value:string>" in plan
+    assert re.search(r"ReadSchema: struct<source:string,value:string[,>]", plan)
     assert plan.count("partial_") >= 2
 
 
@@ -162,9 +165,15 @@ def test_approx_vocabulary_edges(spark):
 
 
 def test_spread_only_small_coarse_inputs(spark, sf001):
-    from lextally.sources.tables import spread_input
+    from lextally.sources.tables import SPREAD_PER_CORE, read_table_spread, spread_input
 
     df = read_table(spark, sf001, "documents").select("text")
-    cores = spark.sparkContext.defaultParallelism
-    assert spread_input(df).rdd.getNumPartitions() == max(cores, df.rdd.getNumPartitions())
-    assert spread_input(df, max_bytes=1).rdd.getNumPartitions() == df.rdd.getNumPartitions()
+    n = df.rdd.getNumPartitions()
+    spread = SPREAD_PER_CORE * spark.sparkContext.defaultParallelism
+    assert spread_input(df).rdd.getNumPartitions() == spread
+    assert spread_input(df, max_bytes=1).rdd.getNumPartitions() == n
+    by_position = read_table_spread(spark, sf001, "documents", "doc_id", "text")
+    assert by_position.columns == ["doc_id", "text"]
+    assert by_position.rdd.getNumPartitions() == spread
+    assert sorted(by_position.collect()) == sorted(read_table(spark, sf001, "documents").select("doc_id", "text").collect())
+    assert read_table_spread(spark, sf001, "documents", "text", max_bytes=1).rdd.getNumPartitions() == n
