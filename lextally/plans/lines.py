@@ -64,6 +64,21 @@ def document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count(docs, "text")
 
 
+WORD_COUNT_BY_LANGUAGE_SQL = f"""
+SELECT lang, word, CAST(count(*) AS BIGINT) AS cnt
+FROM (SELECT lang, unnest({_tokens_sql('text')}) AS word FROM documents)
+GROUP BY lang, word
+"""
+
+
+def document_word_count_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact word counts per language of ``documents``: ``lang``, ``word``,
+    ``cnt``. Languages differ widely in size; grouping by (language, word)
+    spreads even the largest over all reducers."""
+    docs = read_table_spread(spark, tables_dir, "documents", "lang", "text")
+    return word_count_by(docs, ["lang"], "text")
+
+
 WORD_COUNT_BY_SOURCE_SQL = f"""
 SELECT source, word, CAST(count(*) AS BIGINT) AS cnt
 FROM (SELECT source, unnest({_tokens_sql('value')}) AS word FROM text_lines)

@@ -9,6 +9,7 @@ CASES = [
     (lines.line_word_count, lines.WORD_COUNT_SQL),
     (lines.document_word_count, lines.DOCUMENT_WORD_COUNT_SQL),
     (lines.word_count_by_source, lines.WORD_COUNT_BY_SOURCE_SQL),
+    (lines.document_word_count_by_language, lines.WORD_COUNT_BY_LANGUAGE_SQL),
     (lines.line_tokens, lines.TOKENIZE_SQL),
     (lines.line_token_pairs, lines.TOKEN_PAIRS_SQL),
     (lines.line_corpus_metrics, lines.CORPUS_METRICS_SQL),
@@ -34,6 +35,7 @@ def test_sorted_word_count_order(spark, sf001):
 
 ODD_CASES = [
     (lines.document_word_count, lines.DOCUMENT_WORD_COUNT_SQL),
+    (lines.document_word_count_by_language, lines.WORD_COUNT_BY_LANGUAGE_SQL),
     (lines.source_char_totals, lines.SOURCE_CHAR_TOTALS_SQL),
 ]
 
