@@ -250,3 +250,12 @@ def test_separator_inside_word(spark, tmp_dir):
     assert read_output(f"{tmp_dir}/out") == b"==1\na=b=3\n"
     back = sorted((r.word, r.cnt) for r in read_count_lines(spark, f"{tmp_dir}/out", sep="=").collect())
     assert back == [("=", 1), ("a=b", 3)]
+
+
+def test_command_line(spark, tmp_dir):
+    from lextally.__main__ import main
+
+    write(f"{tmp_dir}/in/a.txt", GOLDEN[0][1])
+    m = main([f"{tmp_dir}/in", f"{tmp_dir}/in", f"{tmp_dir}/out", "--sep", "="])
+    assert m == {"n_records": 4, "n_tokens": 12, "n_words": 4}
+    assert read_output(f"{tmp_dir}/out") == b"blue=2\nfish=6\none=2\nred=2\n"
