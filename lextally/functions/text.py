@@ -32,15 +32,6 @@ def tokens_of(text: str | Column) -> Column:
     return F.regexp_extract_all(_col(text), F.lit(TOKEN_PATTERN), 0)
 
 
-def tokens_with_extra_delimiter(text: str | Column, extra: str) -> Column:
-    """Tokens of ``text`` where the literal character ``extra`` also
-    separates tokens."""
-    if len(extra) != 1:
-        raise ValueError("extra delimiter must be one character")
-    escaped = "\\" + extra if extra in "\\^]-[" else extra
-    return F.regexp_extract_all(_col(text), F.lit(r"[^ \t\n\r\f" + escaped + "]+"), 0)
-
-
 def repair_utf8(text: str | Column) -> Column:
     """Replace each maximal ill-formed UTF-8 subpart with one U+FFFD and keep
     every valid character, byte-order marks and NUL included."""

@@ -70,12 +70,6 @@ def write_counts(
     write_lines(laid.select(count_line(sep).alias("value")), path, compression)
 
 
-def write_pairs(pairs: DataFrame, path: str, sep: str = "\t", compression: str | None = None) -> None:
-    """Write unsummed ``(word, cnt)`` pairs as they come, without a shuffle
-    or a sort: the output of a map-only run."""
-    write_lines(pairs.select(count_line(sep).alias("value")), path, compression)
-
-
 def parse_count_lines(lines: DataFrame, sep: str = "\t", col: str = "value") -> DataFrame:
     """Split ``word<sep>count`` lines at the last ``sep`` into ``word`` and
     ``cnt`` (BIGINT). A line that is not a word, the separator and a

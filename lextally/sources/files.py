@@ -119,15 +119,6 @@ def visible_below(path: str | Column, root: str) -> Column:
     return path.startswith(prefix) & ~rest.rlike(r"(^|/)[_.]") & (F.length(rest) > 0)
 
 
-def directly_in(path: str | Column, root: str) -> Column:
-    """True for a file directly in folder ``root`` (not in a subfolder)
-    whose name does not start with ``_`` or ``.``."""
-    path = F.col(path) if isinstance(path, str) else path
-    prefix = root.rstrip("/") + "/"
-    rest = F.substring(path, len(prefix) + 1, 2**31 - 1)
-    return path.startswith(prefix) & ~rest.contains("/") & ~rest.rlike(r"^[_.]") & (F.length(rest) > 0)
-
-
 def read_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
     """Whole files under ``root`` as rows (``path``, ``content``), skipping
     hidden names like the text source. ``content`` is read only when a later

@@ -2,6 +2,7 @@
 
 import bz2
 import gzip
+import os
 import re
 import zlib
 from collections import Counter
@@ -122,3 +123,17 @@ def test_repair_is_idempotent(spark):
     twice = once.select(repair_utf8("t").alias("t"))
     assert [r.t for r in once.collect()] == [b.decode("utf-8", "replace") for b in bad]
     assert [r.t for r in twice.collect()] == [r.t for r in once.collect()]
+
+
+def test_lines_of_a_folder(spark, tmp_dir):
+    from lextally.sources.files import read_files
+
+    os.makedirs(f"{tmp_dir}/in/sub/_hidden")
+    with open(f"{tmp_dir}/in/a.txt.gz", "wb") as f:
+        f.write(gzip.compress(b"x\r\ny\n"))
+    with open(f"{tmp_dir}/in/sub/b.txt", "wb") as f:
+        f.write(b"z")
+    with open(f"{tmp_dir}/in/sub/_hidden/c.txt", "wb") as f:
+        f.write(b"never")
+    got = sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.value) for r in file_lines(read_files(spark, f"{tmp_dir}/in")).collect())
+    assert got == [("a.txt.gz", 0, "x"), ("a.txt.gz", 1, "y"), ("b.txt", 0, "z")]
