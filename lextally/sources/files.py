@@ -12,6 +12,10 @@ the text is tokenized.
 A plain subdirectory next to files is not read unless ``recursive=True``,
 and ``k=v`` subdirectories would be read as partitions; only ``value`` is
 ever selected, so such layouts never add columns.
+
+A glob is expanded first, leaving out matches whose names start with ``_``
+or ``.`` (Spark's own expansion would keep them), and a glob that matches
+nothing is an error.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 
 from lextally.functions.codecs import decompressed
 from lextally.functions.text import key_of, repair_utf8, value_of
+from lextally.sources import hadoop_fs
 
 
 def _paths(paths: str | Sequence[str]) -> list[str]:
@@ -35,6 +40,12 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
     return paths
 
 
+def _expanded(spark: SparkSession, path: str) -> list[str]:
+    """A glob expanded to its readable matches (hidden names left out, no
+    match is an error); any other path as it is."""
+    return hadoop_fs.glob_visible(spark, path) if hadoop_fs.is_glob(path) else [path]
+
+
 def _text_reader(spark: SparkSession, recursive: bool, line_sep: str | None):
     reader = spark.read.format("text")
     if recursive:
@@ -64,7 +75,8 @@ def read_weighted_lines(
         cols = [F.col("value"), F.lit(times).cast("bigint").alias("weight")]
         if with_path:
             cols.append(F.col("_metadata.file_path").alias("path"))
-        frames.append(_text_reader(spark, recursive, line_sep).load(path).select(*cols))
+        reader = _text_reader(spark, recursive, line_sep)
+        frames.append(reader.load(_expanded(spark, path)).select(*cols))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -81,7 +93,8 @@ def read_lines(
     twice yields its lines twice. ``line_sep`` ends records at that string
     instead of at LF, CR and CRLF."""
     frames = [
-        _text_reader(spark, recursive, line_sep).load(p).select("value") for p in _paths(paths)
+        _text_reader(spark, recursive, line_sep).load(_expanded(spark, p)).select("value")
+        for p in _paths(paths)
     ]
     out = frames[0]
     for f in frames[1:]:

@@ -90,3 +90,30 @@ def total_size(spark: SparkSession, paths: list[str]) -> int:
         fs, p = _fs_and_path(spark, path)
         total += int(fs.getFileStatus(p).getLen())
     return total
+
+
+# Characters that make a path a glob pattern.
+GLOB_CHARS = "*?[]{}"
+
+
+def is_glob(path: str) -> bool:
+    return any(c in path for c in GLOB_CHARS)
+
+
+def glob_visible(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matched by the glob ``pattern`` whose own names do not start
+    with ``_`` or ``.``, as an input glob of a text job selects them; glob
+    characters inside matched names are escaped so that the paths can be
+    passed on as they are. Raises FileNotFoundError when nothing matches."""
+    fs, p = _fs_and_path(spark, pattern)
+    statuses = fs.globStatus(p)
+    matched = []
+    for status in statuses or []:
+        path = status.getPath()
+        if str(path.getName()).startswith(("_", ".")):
+            continue
+        text = str(path.toString())
+        matched.append("".join("\\" + c if c in GLOB_CHARS else c for c in text))
+    if not matched:
+        raise FileNotFoundError(f"input pattern {pattern} matches no readable path")
+    return matched

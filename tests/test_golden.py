@@ -120,6 +120,13 @@ def test_glob(spark, tmp_dir):
     assert counts(spark, f"{tmp_dir}/out") == {"a": 1, "b": 1}
 
 
+def test_glob_skips_hidden_matches(spark, tmp_dir):
+    mixed_folder(f"{tmp_dir}/in")
+    run_word_count(spark, f"{tmp_dir}/in/*", f"{tmp_dir}/out")
+    # Matched folders are read one level deep; hidden matches are left out.
+    assert counts(spark, f"{tmp_dir}/out") == {"a": 1, "b": 1, "c": 1, "d": 1, "n": 1}
+
+
 def test_recursive(spark, tmp_dir):
     mixed_folder(f"{tmp_dir}/in")
     run_word_count(spark, f"{tmp_dir}/in", f"{tmp_dir}/out", recursive=True)
