@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from lextally.functions.text import utf8_length
+from lextally.functions.text import repair_utf8, utf8_length
 
 
 def drop_long_lines(df: DataFrame, col: str | Column, max_bytes: int) -> DataFrame:
@@ -17,3 +17,11 @@ def drop_long_lines(df: DataFrame, col: str | Column, max_bytes: int) -> DataFra
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
     return df.where(utf8_length(col) + 1 < max_bytes)
+
+
+def repair_text(df: DataFrame, col: str) -> DataFrame:
+    """The same rows and columns, with text column ``col`` decoded as UTF-8
+    and each maximal ill-formed subpart replaced by one U+FFFD. Valid text
+    (byte-order marks, NUL, line ends included) is unchanged, and repairing
+    twice equals repairing once."""
+    return df.withColumn(col, repair_utf8(col))

@@ -137,3 +137,14 @@ def test_lines_of_a_folder(spark, tmp_dir):
         f.write(b"never")
     got = sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.value) for r in file_lines(read_files(spark, f"{tmp_dir}/in")).collect())
     assert got == [("a.txt.gz", 0, "x"), ("a.txt.gz", 1, "y"), ("b.txt", 0, "z")]
+
+
+def test_repair_text_keeps_columns(spark):
+    from lextally.operators.filters import repair_text
+
+    # Made-up rows: one with a stray FF byte, one valid, one null.
+    df = spark.createDataFrame([(1, b"a\xffb"), (2, b"ok"), (3, None)], "id BIGINT, b BINARY")
+    df = df.select("id", df.b.cast("string").alias("text"))
+    out = repair_text(df, "text")
+    assert out.columns == ["id", "text"]
+    assert sorted(out.collect(), key=lambda r: r.id) == [(1, "a\ufffdb"), (2, "ok"), (3, None)]
