@@ -46,7 +46,8 @@ def job_input(
     key_sep: str = "\t",
     weighted: bool = True,
 ) -> DataFrame:
-    """The job's input records as ``value`` (raw text) and ``weight``."""
+    """The job's input records as ``value`` (raw text, whole lines even for
+    key/value input) and ``weight``."""
     if input_format not in INPUT_FORMATS:
         raise ValueError(f"input_format must be one of {INPUT_FORMATS}")
     if input_format == "sequence":
@@ -62,8 +63,6 @@ def job_input(
         lines = read_lines(spark, inputs, recursive=recursive, line_sep=line_sep).withColumn(
             "weight", F.lit(1).cast("bigint")
         )
-    if input_format == "key_value":
-        lines = lines.select(value_of("value", key_sep).alias("value"), "weight")
     return lines
 
 
@@ -105,6 +104,8 @@ def run_word_count(
     )
     if max_line_bytes is not None:
         lines = drop_long_lines(lines, "value", max_line_bytes)
+    if input_format == "key_value":
+        lines = lines.select(value_of("value", key_sep).alias("value"), "weight")
     arr = tokens_of(repair_utf8("value"))
 
     if not aggregate:

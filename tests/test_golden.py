@@ -266,3 +266,10 @@ def test_command_line(spark, tmp_dir):
     m = main([f"{tmp_dir}/in", f"{tmp_dir}/in", f"{tmp_dir}/out", "--sep", "="])
     assert m == {"n_records": 4, "n_tokens": 12, "n_words": 4}
     assert read_output(f"{tmp_dir}/out") == b"blue=2\nfish=6\none=2\nred=2\n"
+
+
+def test_line_limit_counts_whole_keyed_line(spark, tmp_dir):
+    # The key counts toward the line length even though only the value is counted.
+    write(f"{tmp_dir}/in/a.txt", b"kk\tab\nk\tab\n")
+    run_word_count(spark, f"{tmp_dir}/in", f"{tmp_dir}/out", input_format="key_value", max_line_bytes=6)
+    assert counts(spark, f"{tmp_dir}/out") == {"ab": 1}
