@@ -69,6 +69,12 @@ def _start(
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+# How old (by modification time, against the newest file seen) a file may
+# be and still be taken. The stream's default of seven days would silently
+# skip files that land late but were written long ago; every file must count.
+MAX_FILE_AGE = "36500d"
+
+
 def text_stream(
     spark: SparkSession,
     folder: str,
@@ -78,8 +84,10 @@ def text_stream(
     """Lines of the files landing under ``folder`` as a stream (``value``),
     with the batch text reader's rules: codec by suffix, leading
     byte-order mark dropped, lines ending at LF, CR or CRLF, hidden names
-    skipped at every level. Each file is taken once."""
-    reader = spark.readStream.format("text")
+    skipped at every level. Each file is taken once, however old its
+    modification time; the stream's log of taken files therefore keeps
+    every file name (names only)."""
+    reader = spark.readStream.format("text").option("maxFileAge", MAX_FILE_AGE)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger is not None:

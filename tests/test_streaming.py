@@ -46,3 +46,20 @@ def test_count_merge_stream(spark, tmp_dir):
     q.processAllAvailable()
     q.stop()
     assert rows(totals.read()) == [("a", 2147483649), ("b", 1)]
+
+
+def test_late_file_with_old_modification_time_counts(spark, tmp_dir):
+    import time
+
+    root, ck = f"{tmp_dir}/in", f"{tmp_dir}/ck"
+    totals = TotalsChangelog(spark, f"{tmp_dir}/totals")
+    write(f"{root}/new.txt", "a\n")
+    q = start_word_count(text_stream(spark, root), totals, ck, state_partitions=2)
+    q.processAllAvailable()
+    # A file that arrives now but was last modified 30 days ago.
+    write(f"{root}/late.txt", "a b\n")
+    old = time.time() - 30 * 24 * 3600
+    os.utime(f"{root}/late.txt", (old, old))
+    q.processAllAvailable()
+    q.stop()
+    assert rows(totals.read()) == [("a", 2), ("b", 1)]
