@@ -7,6 +7,8 @@ stores). They touch names and tiny marker files only, never data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -31,23 +33,27 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def create_exclusive(spark: SparkSession, path: str, content: str) -> bool:
-    """Create the small file ``path`` holding ``content``; return False if
-    it already exists. Creation without overwrite is atomic, so exactly one
-    of several racing writers succeeds."""
+    """Publish the small file ``path`` holding ``content``; return False if
+    it already exists.
+
+    The content is written to a hidden temporary file first and then
+    renamed into place, so the file appears whole or not at all, even if
+    the writer is interrupted. On HDFS the rename fails when ``path``
+    exists, so exactly one of several racing writers succeeds; on other
+    file systems the existence check before the rename is the guard."""
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p):
         return False
-    try:
-        out = fs.create(p, False)
-    except Exception as exc:  # the file appeared between the check and the create
-        if "FileAlreadyExists" in str(exc) or fs.exists(p):
-            return False
-        raise
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
-    return True
+    if fs.exists(p):
+        return False
+    return bool(fs.rename(tmp, p))
 
 
 def read_small(spark: SparkSession, path: str) -> str:

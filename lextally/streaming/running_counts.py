@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from lextally.functions.text import repair_utf8, tokens_of
 from lextally.operators.counts import word_count
@@ -95,6 +96,22 @@ def text_stream(
     return reader.load(folder).select("value")
 
 
+def file_table_stream(
+    spark: SparkSession,
+    folder: str,
+    schema: str | StructType,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Rows of the table files landing in ``folder`` as a stream, with a
+    declared schema. Each file is taken once, however old its modification
+    time."""
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", MAX_FILE_AGE)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder)
+
+
 def start_word_count(
     stream: DataFrame,
     totals: TotalsChangelog,

@@ -4,7 +4,12 @@ restart from the checkpoint that neither repeats nor skips input."""
 import os
 
 from lextally.sinks.changelog import TotalsChangelog
-from lextally.streaming.running_counts import start_count_merge, start_word_count, text_stream
+from lextally.streaming.running_counts import (
+    file_table_stream,
+    start_count_merge,
+    start_word_count,
+    text_stream,
+)
 
 
 def rows(df):
@@ -40,7 +45,7 @@ def test_count_merge_stream(spark, tmp_dir):
     totals = TotalsChangelog(spark, f"{tmp_dir}/totals")
     schema = "word STRING, cnt BIGINT"
     spark.createDataFrame([("a", 2147483647), ("b", 1)], schema).write.parquet(landing)
-    q = start_count_merge(spark.readStream.schema(schema).parquet(landing), totals, ck, state_partitions=2)
+    q = start_count_merge(file_table_stream(spark, landing, schema), totals, ck, state_partitions=2)
     q.processAllAvailable()
     spark.createDataFrame([("a", 1), ("a", 1)], schema).write.mode("append").parquet(landing)
     q.processAllAvailable()
