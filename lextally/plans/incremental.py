@@ -78,13 +78,15 @@ def run_incremental_word_count(
     totals: TotalsChangelog,
     checkpoint: str,
     state_partitions: int | None = None,
+    compact_every: int = 8,
 ) -> int | None:
     """One run of the incremental word count as a file stream on an
     ``availableNow`` trigger: take every readable file under ``root`` that
     earlier runs (sharing ``checkpoint``) have not taken, add its words to
-    the running totals, publish the changed words, then fold the
-    publications into a snapshot of the totals. Returns the last published
-    micro-batch id.
+    the running totals and publish the changed words. Once ``compact_every``
+    micro-batches have piled up since the last snapshot they are folded into
+    a new one, so reads stay cheap while most runs write only what changed.
+    Returns the last published micro-batch id, or None before the first.
 
     The stream's checkpoint is the record of counted files and of the
     running totals; a run with no new file adds nothing, and a run stopped
@@ -102,4 +104,7 @@ def run_incremental_word_count(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return totals.compact()
+    if len(totals.uncompacted_batches()) >= compact_every:
+        totals.compact()
+    published = totals.published_batches()
+    return published[-1] if published else None

@@ -63,6 +63,12 @@ class TotalsChangelog:
         last = max(names, key=int)
         return int(last), hadoop_fs.read_small(self.spark, f"{self._snapshots()}/{last}").strip()
 
+    def uncompacted_batches(self) -> list[int]:
+        """Published micro-batches not yet folded into a snapshot."""
+        snap = self._latest_snapshot()
+        upto = snap[0] if snap else -1
+        return [b for b in self.published_batches() if b > upto]
+
     def read(self) -> DataFrame:
         """Current totals: one row per key with its latest value."""
         return self._totals_upto(None)

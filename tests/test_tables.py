@@ -92,6 +92,7 @@ def test_incremental_stream_runs(spark, tmp_dir):
         f.write("x z\n")
     with open(f"{root}/_skip", "w") as f:
         f.write("never\n")
-    last = run_incremental_word_count(spark, root, totals, ck, state_partitions=2)
+    last = run_incremental_word_count(spark, root, totals, ck, state_partitions=2, compact_every=1)
+    assert totals.uncompacted_batches() == []
     assert run_incremental_word_count(spark, root, totals, ck, state_partitions=2) == last
     assert rows(totals.read()) == [("x", 2), ("y", 1), ("z", 1)]
