@@ -273,3 +273,10 @@ def test_line_limit_counts_whole_keyed_line(spark, tmp_dir):
     write(f"{tmp_dir}/in/a.txt", b"kk\tab\nk\tab\n")
     run_word_count(spark, f"{tmp_dir}/in", f"{tmp_dir}/out", input_format="key_value", max_line_bytes=6)
     assert counts(spark, f"{tmp_dir}/out") == {"ab": 1}
+
+
+def test_glob_match_with_glob_characters_in_name(spark, tmp_dir):
+    write(f"{tmp_dir}/in/x[1].txt", b"bracket\n")
+    write(f"{tmp_dir}/in/y{{2}}.txt", b"brace\n")
+    run_word_count(spark, f"{tmp_dir}/in/*.txt", f"{tmp_dir}/out")
+    assert counts(spark, f"{tmp_dir}/out") == {"bracket": 1, "brace": 1}
