@@ -148,3 +148,38 @@ def test_repair_text_keeps_columns(spark):
     out = repair_text(df, "text")
     assert out.columns == ["id", "text"]
     assert sorted(out.collect(), key=lambda r: r.id) == [(1, "a\ufffdb"), (2, "ok"), (3, None)]
+
+
+def test_folder_lines_across_splits(spark, tmp_dir):
+    from lextally.plans.per_file import folder_file_lines
+
+    # Made-up files: one large plain file read in many small splits, mixed
+    # line ends, a leading byte-order mark, a compressed file and small files
+    # that share a task.
+    body = b"\xef\xbb\xbf" + b"".join(
+        (b"line %d word\r\n" if i % 3 == 0 else b"line %d\n" if i % 3 == 1 else b"l%d\r") % i for i in range(3000)
+    )
+    os.makedirs(f"{tmp_dir}/in/sub")
+    with open(f"{tmp_dir}/in/big.txt", "wb") as f:
+        f.write(body)
+    with open(f"{tmp_dir}/in/sub/z.txt.gz", "wb") as f:
+        f.write(gzip.compress(b"g0\ng1\n"))
+    for i in range(5):
+        with open(f"{tmp_dir}/in/s{i}.txt", "wb") as f:
+            f.write(b"s\nt" * (i + 1))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    try:
+        got = sorted(
+            (r.path.rsplit("/", 1)[-1], r.line_no, r.value)
+            for r in folder_file_lines(spark, f"{tmp_dir}/in").collect()
+        )
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = []
+    for name in ["big.txt", "sub/z.txt.gz"] + [f"s{i}.txt" for i in range(5)]:
+        with open(f"{tmp_dir}/in/{name}", "rb") as f:
+            data = f.read()
+        for n, line in enumerate(lines_of(name, data)):
+            want.append((name.rsplit("/", 1)[-1], n, line))
+    assert got == sorted(want)
