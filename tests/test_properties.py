@@ -177,3 +177,28 @@ def test_spread_only_small_coarse_inputs(spark, sf001):
     assert by_position.rdd.getNumPartitions() == spread
     assert sorted(by_position.collect()) == sorted(read_table(spark, sf001, "documents").select("doc_id", "text").collect())
     assert read_table_spread(spark, sf001, "documents", "text", max_bytes=1).rdd.getNumPartitions() == n
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(alphabet="ab \t", max_size=8), min_size=1, max_size=8))
+def test_key_value_split_matches_python(spark, lines):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_id BIGINT, value STRING")
+    got = {r.line_id: (r.key, r.value) for r in split_key_value(df, keep=["line_id"]).collect()}
+    want = {i: tuple(v.split("\t", 1)) if "\t" in v else (v, "") for i, v in enumerate(lines)}
+    assert got == want
+
+
+def test_sum_by_key_null_rules(spark):
+    from lextally.operators.counts import sum_by_key
+
+    # Made-up rows: a null key, a group whose values are all null, repeated rows.
+    rows = [("a", 1), ("a", 1), (None, 5), (None, None), ("b", None), ("B", 2), ("a ", 3)]
+    df = spark.createDataFrame(rows, "source STRING, n BIGINT")
+    got = {r.source: r.cnt for r in sum_by_key(df, "source", "n").collect()}
+    assert got == {"a": 2, None: 5, "b": None, "B": 2, "a ": 3}
+
+
+def test_weighted_word_count(spark):
+    df = spark.createDataFrame([("x y", 2), ("x", 1), (None, 3)], "value STRING, weight BIGINT")
+    got = {r.word: r.cnt for r in word_count(df, "value", weight="weight").collect()}
+    assert got == {"x": 3, "y": 2}

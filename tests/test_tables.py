@@ -96,3 +96,14 @@ def test_incremental_stream_runs(spark, tmp_dir):
     assert totals.uncompacted_batches() == []
     assert run_incremental_word_count(spark, root, totals, ck, state_partitions=2) == last
     assert rows(totals.read()) == [("x", 2), ("y", 1), ("z", 1)]
+
+
+def test_unfinished_commit_is_invisible(spark, tmp_dir):
+    table = VersionedTable(spark, f"{tmp_dir}/t")
+    data = spark.createDataFrame([("a", 1)], "word STRING, cnt BIGINT")
+    log = spark.createDataFrame([], "batch_id BIGINT")
+    table.commit(data, log, expected=None)
+    # An attempt that wrote its rows but stopped before publishing.
+    spark.createDataFrame([("a", 99)], "word STRING, cnt BIGINT").write.parquet(f"{tmp_dir}/t/attempt-unfinished/data")
+    assert table.current_version() == 1
+    assert rows(table.read()) == [("a", 1)]
