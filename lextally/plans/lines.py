@@ -13,6 +13,7 @@ coarser than that (:func:`read_table_spread`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lextally.operators.counts import sort_by_key, sum_by_key, word_count, word_count_by
 from lextally.operators.filters import drop_long_lines
@@ -236,3 +237,31 @@ def exported_word_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame
     output = new_work_dir(spark, "word_count_export")
     export_line_word_counts(spark, tables_dir, output)
     return spark.read.text(output)
+
+
+# Shards of the scalable export.
+EXPORT_SHARDS = 4
+
+SHARDED_EXPORT_SQL = f"""
+SELECT concat(word, chr(9), cnt) AS value,
+       CAST(list_reduce(
+              list_prepend(1::BIGINT,
+                list_transform(regexp_extract_all(hex(encode(word)), '..'),
+                               lambda x: ('0x' || x)::BIGINT)),
+              lambda h, b: (31 * h + (CASE WHEN b > 127 THEN b - 256 ELSE b END) + 2147483648)
+                           % 2147483648) % {EXPORT_SHARDS} AS INTEGER) AS shard
+FROM ({WORD_COUNT_SQL})
+"""
+
+
+def sharded_exported_word_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the word counts of ``text_lines`` as ``EXPORT_SHARDS`` sorted
+    ``word<TAB>count`` files written in parallel (a word's file is its byte
+    hash shard) and return the lines read back with the shard taken from
+    each file's name: ``value``, ``shard``."""
+    output = new_work_dir(spark, "word_count_sharded_export")
+    write_counts(line_word_count(spark, tables_dir), output, shards=EXPORT_SHARDS)
+    return spark.read.text(output).select(
+        "value",
+        F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("shard"),
+    )

@@ -21,6 +21,8 @@ CASES = [
     (batches.batch_word_sums, batches.BATCH_WORD_SUMS_SQL),
     (batches.stored_word_shards, batches.WORD_SHARD_SQL),
     (batches.upserted_word_totals, batches.UPSERTED_TOTALS_SQL),
+    (lines.exported_word_count_lines, lines.EXPORTED_LINES_SQL),
+    (lines.sharded_exported_word_count_lines, lines.SHARDED_EXPORT_SQL),
 ]
 
 
