@@ -202,3 +202,19 @@ def test_weighted_word_count(spark):
     df = spark.createDataFrame([("x y", 2), ("x", 1), (None, 3)], "value STRING, weight BIGINT")
     got = {r.word: r.cnt for r in word_count(df, "value", weight="weight").collect()}
     assert got == {"x": 3, "y": 2}
+
+
+def test_output_layout(spark):
+    from lextally.sinks.text import lay_out_counts
+
+    words = [("blue", 1), ("fish", 3), ("one", 1), ("red", 1), ("a", 2), ("b", 5)]
+    df = spark.createDataFrame(words, "word STRING, cnt BIGINT")
+    one = lay_out_counts(df, 1)
+    assert one.rdd.getNumPartitions() == 1
+    assert [r.word for r in one.collect()] == sorted(w for w, _ in words)
+    four = lay_out_counts(df, 4)
+    assert four.rdd.getNumPartitions() == 4
+    parts = four.rdd.glom().collect()
+    for i, part in enumerate(parts):
+        assert [r.word for r in part] == sorted(r.word for r in part)
+        assert all(java_hash_shard(r.word, 4) == i for r in part)
