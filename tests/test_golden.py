@@ -280,3 +280,11 @@ def test_glob_match_with_glob_characters_in_name(spark, tmp_dir):
     write(f"{tmp_dir}/in/y{{2}}.txt", b"brace\n")
     run_word_count(spark, f"{tmp_dir}/in/*.txt", f"{tmp_dir}/out")
     assert counts(spark, f"{tmp_dir}/out") == {"bracket": 1, "brace": 1}
+
+
+def test_empty_input_round_trip(spark, tmp_dir):
+    write(f"{tmp_dir}/in/empty.txt", b"")
+    m = run_word_count(spark, f"{tmp_dir}/in", f"{tmp_dir}/out", shards=4)
+    assert m == {"n_records": 0, "n_tokens": 0, "n_words": 0}
+    assert os.path.exists(f"{tmp_dir}/out/_SUCCESS")
+    assert read_count_lines(spark, f"{tmp_dir}/out").count() == 0
