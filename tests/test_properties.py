@@ -218,3 +218,14 @@ def test_output_layout(spark):
     for i, part in enumerate(parts):
         assert [r.word for r in part] == sorted(r.word for r in part)
         assert all(java_hash_shard(r.word, 4) == i for r in part)
+
+
+def test_counter_laws(spark, sf001):
+    whole = line_plans.line_corpus_metrics(spark, sf001).first()
+    per_source = line_plans.source_metrics(spark, sf001).agg(
+        F.sum("n_records").alias("r"), F.sum("n_tokens").alias("t"), F.max("n_words").alias("w")
+    ).first()
+    counts = line_plans.line_word_count(spark, sf001).agg(F.sum("cnt").alias("t"), F.count("*").alias("w")).first()
+    assert (per_source.r, per_source.t) == (whole.n_records, whole.n_tokens)
+    assert (counts.t, counts.w) == (whole.n_tokens, whole.n_words)
+    assert per_source.w <= whole.n_words <= whole.n_tokens
