@@ -1,75 +1,15 @@
 """Keeping a stored word count table up to date as files arrive.
 
-Two ways are offered:
-
-* :func:`run_incremental_word_count` runs a file stream on an
-  ``availableNow`` trigger: Spark's file source records which files were
-  taken, the running totals live in the stream's state, and each run
-  publishes only the words it changed. Work per run follows the new files.
-* :func:`add_new_files` is a plain batch run: it lists the files under the
-  input folder (names only), keeps those not in the table's log, counts
-  them and publishes the new totals and the grown file log together as
-  one new version of a :class:`VersionedTable`. Each run rewrites the
-  totals, which suits tables that are read far more often than updated.
-
-Either way a run that stops part way changes nothing visible, and a
-repeated run finds no new file.
+Spark's file source records which files were taken, the running totals live in
+the stream's state, and each run publishes only the words it changed. A run that
+stops part way changes nothing visible, and a repeated run finds no new file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from lextally.functions.text import repair_utf8, tokens_of
-from lextally.operators.counts import word_count
 from lextally.sinks.changelog import TotalsChangelog
-from lextally.sinks.versioned import VersionedTable
-
-
-def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
-    """Paths (``path``) of the readable files under ``root``; hidden names
-    are skipped at every level and no file content is read."""
-    reader = spark.read.format("binaryFile")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.load(root).select("path")
-
-
-def create_count_table(table: VersionedTable, spark: SparkSession) -> int:
-    """Publish an empty count table with an empty file log."""
-    return table.commit(
-        spark.createDataFrame([], "word STRING, cnt BIGINT"),
-        spark.createDataFrame([], "path STRING"),
-        expected=None,
-    )
-
-
-def add_new_files(spark: SparkSession, table: VersionedTable, root: str, recursive: bool = True) -> int:
-    """Count the files under ``root`` that ``table`` has not counted yet,
-    merge their counts in and publish the result; return the current
-    version. A run with no new file publishes nothing."""
-    current = table.current_version()
-    if current is None:
-        current = create_count_table(table, spark)
-    counted = table.read_log(current).select("path")
-    new_files = list_files(spark, root, recursive).join(counted, "path", "left_anti")
-    # Only names reach the driver, to tell the text reader which files to
-    # scan; the file contents are read by the executors.
-    paths = [r.path for r in new_files.collect()]
-    if not paths:
-        return current
-    lines = spark.read.text(paths).select("value")
-    new_counts = word_count(lines, tokens=tokens_of(repair_utf8("value")))
-    merged = (
-        table.read(current)
-        .select("word", "cnt")
-        .unionByName(new_counts)
-        .groupBy("word")
-        .agg(F.sum("cnt").cast("bigint").alias("cnt"))
-    )
-    log = counted.unionByName(spark.createDataFrame([(p,) for p in paths], "path STRING"))
-    return table.commit(merged, log, expected=current)
 
 
 def run_incremental_word_count(

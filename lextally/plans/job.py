@@ -29,9 +29,10 @@ from lextally.functions.text import repair_utf8, tokens_of, value_of
 from lextally.operators.counts import counts_with_records
 from lextally.operators.filters import drop_long_lines
 from lextally.session import work_root
-from lextally.sinks.sequence import write_sequence_counts
+from lextally.sinks.sequence import write_sequence_counts, write_sequence_records
 from lextally.sinks.text import count_line, lay_out_counts, write_lines
 from lextally.sources.files import read_lines, read_sequence_values, read_weighted_lines
+from lextally.sources.hadoop_fs import exists
 
 INPUT_FORMATS = ("text", "key_value", "sequence")
 OUTPUT_FORMATS = ("text", "sequence")
@@ -52,7 +53,7 @@ def job_input(
         raise ValueError(f"input_format must be one of {INPUT_FORMATS}")
     if input_format == "sequence":
         paths = [inputs] if isinstance(inputs, str) else list(inputs)
-        frames = [read_sequence_values(spark, p) for p in paths]
+        frames = [read_sequence_values(spark, p, recursive) for p in paths]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -99,17 +100,20 @@ def run_word_count(
     written."""
     if output_format not in OUTPUT_FORMATS:
         raise ValueError(f"output_format must be one of {OUTPUT_FORMATS}")
+    if exists(spark, output):
+        raise FileExistsError(f"output folder {output} already exists")
     lines = job_input(
         spark, inputs, input_format, recursive, line_sep, key_sep, weighted=aggregate
     )
     if max_line_bytes is not None:
         lines = drop_long_lines(lines, "value", max_line_bytes)
     if input_format == "key_value":
-        lines = lines.select(value_of("value", key_sep).alias("value"), "weight")
+        # A malformed byte before the separator would hide it, so repair first.
+        lines = lines.select(value_of(repair_utf8("value"), key_sep).alias("value"), "weight")
     arr = tokens_of(repair_utf8("value"))
 
     if not aggregate:
-        return _run_map_only(lines, arr, output, sep, compression)
+        return _run_map_only(lines, arr, output, sep, compression, output_format)
 
     counts = counts_with_records(lines, tokens=arr, weight="weight")
     totals = [
@@ -124,7 +128,7 @@ def run_word_count(
         work_root(spark)
         counts = counts.checkpoint(eager=True)
         row = counts.agg(*totals).first()
-        write_sequence_counts(counts.where(F.col("word").isNotNull()), output, shards)
+        write_sequence_counts(counts.where(F.col("word").isNotNull()), output, shards, compression)
         return {k: int(row[k]) for k in ("n_records", "n_tokens", "n_words")}
 
     obs = Observation("word_count_job")
@@ -135,7 +139,14 @@ def run_word_count(
     return {k: int(m[k]) for k in ("n_records", "n_tokens", "n_words")}
 
 
-def _run_map_only(lines: DataFrame, arr, output: str, sep: str, compression: str | None) -> dict:
+def _run_map_only(
+    lines: DataFrame, arr, output: str, sep: str, compression: str | None, output_format: str
+) -> dict:
+    if output_format == "sequence":
+        lines = lines.select(arr.alias("words"))
+        totals = lines.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("words")), F.lit(0))).first()
+        write_sequence_records(lines.select(F.explode("words").alias("word"), F.lit(1).alias("cnt")), output, compression)
+        return {"n_records": int(totals[0]), "n_tokens": int(totals[1]), "n_words": None}
     exploded = lines.select(F.posexplode_outer(arr).alias("pos", "word"))
     obs = Observation("map_only_job")
     observed = exploded.observe(

@@ -12,7 +12,7 @@ coarser than that (:func:`read_table_spread`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lextally.operators.counts import sort_by_key, sum_by_key, word_count, word_count_by
@@ -265,3 +265,22 @@ def sharded_exported_word_count_lines(spark: SparkSession, tables_dir: str) -> D
         "value",
         F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("shard"),
     )
+
+
+TOP_WORDS_BY_SOURCE_SQL = r"""
+WITH counts AS (
+    SELECT source, word, count(*) AS cnt
+    FROM (SELECT source, unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+    GROUP BY source, word
+)
+SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt
+FROM counts QUALIFY rank <= 100
+"""
+
+
+def top_words_by_source(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
+    """The ``limit`` most frequent words of each source feed, ranked; ties go to the word
+    that sorts first. Each task keeps only its own top words of a source before they meet."""
+    order = Window.partitionBy("source").orderBy(F.desc("cnt"), "word")
+    ranked = word_count_by_source(spark, tables_dir).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= limit).select("source", "rank", "word", "cnt")

@@ -19,6 +19,11 @@ _OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputForma
 _TEXT = "org.apache.hadoop.io.Text"
 _INT = "org.apache.hadoop.io.IntWritable"
 _INT_MAX = 2**31 - 1
+_CODECS = {
+    "gzip": "org.apache.hadoop.io.compress.GzipCodec",
+    "bzip2": "org.apache.hadoop.io.compress.BZip2Codec",
+    "deflate": "org.apache.hadoop.io.compress.DefaultCodec",
+}
 
 
 def checked_int32(df: DataFrame, col: str = "cnt") -> DataFrame:
@@ -31,14 +36,27 @@ def checked_int32(df: DataFrame, col: str = "cnt") -> DataFrame:
     )
 
 
-def write_sequence_counts(df: DataFrame, path: str, shards: int = 1) -> None:
-    """Write ``word``, ``cnt`` as (Text, IntWritable) records sorted by word
-    into the new folder ``path``; refuse an existing target."""
+def write_sequence_records(df: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write ``word``, ``cnt`` as (Text, IntWritable) records, in the order of ``df``,
+    into the new folder ``path``; refuse an existing target. ``compression`` compresses
+    blocks of records."""
     if exists(df.sparkSession, path):
         raise FileExistsError(f"output folder {path} already exists")
+    if compression is not None and compression not in _CODECS:
+        raise ValueError(f"compression must be one of {tuple(_CODECS)}")
+    conf = {"mapreduce.output.fileoutputformat.compress": str(compression is not None).lower()}
+    if compression is not None:
+        conf["mapreduce.output.fileoutputformat.compress.type"] = "BLOCK"
+        conf["mapreduce.output.fileoutputformat.compress.codec"] = _CODECS[compression]
+    pairs = df.select("word", "cnt").rdd.map(lambda r: (r[0], int(r[1])))
+    pairs.saveAsNewAPIHadoopFile(path, _OUTPUT_FORMAT, keyClass=_TEXT, valueClass=_INT, conf=conf)
+
+
+def write_sequence_counts(df: DataFrame, path: str, shards: int = 1, compression: str | None = None) -> None:
+    """Write ``word``, ``cnt`` as (Text, IntWritable) records sorted by word
+    into the new folder ``path``; refuse an existing target."""
     laid = lay_out_counts(checked_int32(df.select("word", "cnt")), shards)
-    pairs = laid.rdd.map(lambda r: (r[0], int(r[1])))
-    pairs.saveAsNewAPIHadoopFile(path, _OUTPUT_FORMAT, keyClass=_TEXT, valueClass=_INT)
+    write_sequence_records(laid, path, compression)
 
 
 def read_sequence_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -70,13 +70,19 @@ def read_weighted_lines(
     given twice counts twice without being read twice. Different paths that
     cover the same files still read them once per path. A missing path, or
     a glob matching nothing, raises an error when the frame is built."""
-    frames = []
+    groups: dict[tuple[int, str], list[str]] = {}
     for path, times in Counter(_paths(paths)).items():
+        # One scan per repeat count. Trees may overlap and key=value folders are read as
+        # partitions, so those are scanned by themselves.
+        alone = path if recursive or "=" in path else ""
+        groups.setdefault((times, alone), []).extend(_expanded(spark, path))
+    frames = []
+    for (times, _), found in groups.items():
         cols = [F.col("value"), F.lit(times).cast("bigint").alias("weight")]
         if with_path:
             cols.append(F.col("_metadata.file_path").alias("path"))
         reader = _text_reader(spark, recursive, line_sep)
-        frames.append(reader.load(_expanded(spark, path)).select(*cols))
+        frames.append(reader.load(found).select(*cols))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -107,17 +113,23 @@ def read_key_values(
 ) -> DataFrame:
     """Key/value lines: ``key`` before the first ``sep`` and ``value`` after
     it (the empty string when a line has no ``sep``)."""
-    lines = read_lines(spark, paths, recursive=recursive)
+    lines = read_lines(spark, paths, recursive=recursive).select(repair_utf8("value").alias("value"))
     return lines.select(key_of("value", sep).alias("key"), value_of("value", sep).alias("value"))
 
 
-def read_sequence_values(spark: SparkSession, path: str) -> DataFrame:
+def read_sequence_values(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
     """Values of a sequence file of text values (keys are ignored), as a
     ``value STRING`` frame with a declared schema, so an empty input gives
     an empty frame. PySpark has no DataFrame source for this format, so the
     records pass once through Python workers; convert at the edge and keep
     the rest of the job in DataFrames."""
-    rdd = spark.sparkContext.sequenceFile(path)
+    rdd = spark.sparkContext.newAPIHadoopFile(
+        path,
+        "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat",
+        keyClass="org.apache.hadoop.io.Writable",
+        valueClass="org.apache.hadoop.io.Text",
+        conf={"mapreduce.input.fileinputformat.input.dir.recursive": str(recursive).lower()},
+    )
     return spark.createDataFrame(rdd.map(lambda kv: (kv[1],)), "value STRING")
 
 

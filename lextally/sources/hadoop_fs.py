@@ -89,15 +89,6 @@ def list_visible_files(spark: SparkSession, root: str, recursive: bool = True) -
     return sorted(out)
 
 
-def total_size(spark: SparkSession, paths: list[str]) -> int:
-    """Sum of the lengths of the files ``paths``, in bytes."""
-    total = 0
-    for path in paths:
-        fs, p = _fs_and_path(spark, path)
-        total += int(fs.getFileStatus(p).getLen())
-    return total
-
-
 # Characters that make a path a glob pattern.
 GLOB_CHARS = "*?[]{}"
 

@@ -5,19 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lextally.sources import hadoop_fs
-
-# Largest input that is ever redistributed before tokenizing. Shuffling this
-# much raw text costs less than tokenizing it on too few cores; beyond it
-# the scan's own splits are used as they are.
-SPREAD_MAX_BYTES = 1 << 30
-
-# Inputs made of more files than this are not sized file by file.
-SPREAD_MAX_FILES = 1000
-
-# Partitions per core when an input is spread: text lines vary a lot in
-# length, so a few more, smaller tasks even out the load.
-SPREAD_PER_CORE = 2
+#: Session setting: partitions to deal a table's rows to before tokenizing them. Unset
+#: or 0, scans keep their own splits. It pays only for a table stored in fewer row
+#: groups than there are cores.
+INPUT_PARTITIONS = "lextally.inputPartitions"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,51 +16,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def _is_small_and_coarse(df: DataFrame, max_bytes: int) -> bool:
-    spark = df.sparkSession
-    if df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        return False
-    files = df.inputFiles()
-    if not files or len(files) > SPREAD_MAX_FILES:
-        return False
-    return hadoop_fs.total_size(spark, list(files)) <= max_bytes
-
-
-def spread_input(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Give a small, coarse scan a few partitions per core.
-
-    A Parquet scan splits by row group, so a small table written as one or
-    two row groups is read by one or two tasks, and tokenizing it would run
-    on one or two cores. When the scan has fewer partitions than the
-    cluster's default parallelism and its files hold at most ``max_bytes``,
-    rows are redistributed round-robin (Spark sorts each input partition
-    first so that a lost task recomputes the same split). Larger inputs
-    keep their scan splits: shuffling their raw text would cost more than
-    it saves."""
-    if not _is_small_and_coarse(df, max_bytes):
-        return df
-    return df.repartition(SPREAD_PER_CORE * df.sparkSession.sparkContext.defaultParallelism)
-
-
-def read_table_spread(
-    spark: SparkSession, tables_dir: str, name: str, *cols: str, max_bytes: int = SPREAD_MAX_BYTES
-) -> DataFrame:
-    """Columns ``cols`` of table ``name``, spread like :func:`spread_input`
-    when the table is small and coarse.
+def read_table_spread(spark: SparkSession, tables_dir: str, name: str, *cols: str) -> DataFrame:
+    """Columns ``cols`` of table ``name``, dealt to as many partitions as the session
+    asks for with :data:`INPUT_PARTITIONS`.
 
-    Rows are placed by a hash of their file and row position in it
-    (``_metadata.file_path``, ``_metadata.row_index``): plain column
-    values, so the placement is deterministic without the local sort a
-    round-robin repartition needs, and no key value, however frequent,
-    can pile rows into one partition."""
+    Rows are placed by a hash of their file and row position in it: plain column values,
+    so the placement is deterministic without the local sort that a round-robin
+    repartition needs, and no key, however frequent, can pile rows into one partition."""
     table = read_table(spark, tables_dir, name)
-    projected = table.select(*cols)
-    if not _is_small_and_coarse(projected, max_bytes):
-        return projected
-    n = SPREAD_PER_CORE * spark.sparkContext.defaultParallelism
+    partitions = int(spark.conf.get(INPUT_PARTITIONS, "0"))
+    if not partitions:
+        return table.select(*cols)
     keyed = table.select(
         *cols,
         F.col("_metadata.file_path").alias("_spread_file"),
         F.col("_metadata.row_index").alias("_spread_row"),
     )
-    return keyed.repartition(n, "_spread_file", "_spread_row").drop("_spread_file", "_spread_row")
+    return keyed.repartition(partitions, "_spread_file", "_spread_row").drop("_spread_file", "_spread_row")

@@ -164,19 +164,19 @@ def test_approx_vocabulary_edges(spark):
     assert forward.n_words_est == backward.n_words_est
 
 
-def test_spread_only_small_coarse_inputs(spark, sf001):
-    from lextally.sources.tables import SPREAD_PER_CORE, read_table_spread, spread_input
-
-    df = read_table(spark, sf001, "documents").select("text")
-    n = df.rdd.getNumPartitions()
-    spread = SPREAD_PER_CORE * spark.sparkContext.defaultParallelism
-    assert spread_input(df).rdd.getNumPartitions() == spread
-    assert spread_input(df, max_bytes=1).rdd.getNumPartitions() == n
-    by_position = read_table_spread(spark, sf001, "documents", "doc_id", "text")
-    assert by_position.columns == ["doc_id", "text"]
-    assert by_position.rdd.getNumPartitions() == spread
-    assert sorted(by_position.collect()) == sorted(read_table(spark, sf001, "documents").select("doc_id", "text").collect())
-    assert read_table_spread(spark, sf001, "documents", "text", max_bytes=1).rdd.getNumPartitions() == n
+def test_spread_follows_the_session_setting(spark, sf001):
+    from lextally.sources.tables import INPUT_PARTITIONS, read_table_spread
+
+    plain = read_table(spark, sf001, "documents").select("doc_id", "text")
+    as_stored = read_table_spread(spark, sf001, "documents", "doc_id", "text")
+    assert as_stored.rdd.getNumPartitions() == plain.rdd.getNumPartitions()
+    spark.conf.set(INPUT_PARTITIONS, "5")
+    try:
+        spread = read_table_spread(spark, sf001, "documents", "doc_id", "text")
+    finally:
+        spark.conf.unset(INPUT_PARTITIONS)
+    assert spread.rdd.getNumPartitions() == 5
+    assert sorted(spread.collect()) == sorted(plain.collect())
 
 
 @settings(max_examples=20, deadline=None)

@@ -6,7 +6,6 @@ import os
 
 import pytest
 
-from lextally.plans.incremental import add_new_files
 from lextally.plans.upsert import create_totals_table, upsert_batches
 from lextally.sinks.changelog import TotalsChangelog
 from lextally.sinks.versioned import ConcurrentCommitError, VersionedTable
@@ -61,22 +60,6 @@ def test_changelog_replay_and_compaction(spark, tmp_dir):
     assert rows(log.read()) == [("a", 3), ("b", 2), ("c", 1)]
 
 
-def test_incremental_counts_new_files_only(spark, tmp_dir):
-    root = f"{tmp_dir}/in"
-    os.makedirs(f"{root}/day")
-    with open(f"{root}/a.txt", "w") as f:
-        f.write("x y\n")
-    table = VersionedTable(spark, f"{tmp_dir}/counts")
-    add_new_files(spark, table, root)
-    with open(f"{root}/day/b.txt", "w") as f:
-        f.write("x\n")
-    with open(f"{root}/.hidden", "w") as f:
-        f.write("never\n")
-    v = add_new_files(spark, table, root)
-    assert add_new_files(spark, table, root) == v
-    assert rows(table.read()) == [("x", 2), ("y", 1)]
-
-
 def test_incremental_stream_runs(spark, tmp_dir):
     from lextally.plans.incremental import run_incremental_word_count
 
