@@ -42,8 +42,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         F.xxhash64(F.substring(body, 1, _START_CHARS)).alias("start"),
     )
     cards = stored(cards, "exact-dedup-cards")
-    same_length = cards.join(_recurring(cards, ["length"]), "length", "left_semi")
-    suspects = stored(_recurring(same_length, ["length", "start"]), "exact-dedup-suspects")
+    # Counted per length and start at once: the rows of one frequent length then never
+    # meet in one task, and a length that occurs once drops out all the same.
+    suspects = stored(_recurring(cards, ["length", "start"]), "exact-dedup-suspects")
 
     keyed = docs.select(
         "doc_id",
