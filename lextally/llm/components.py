@@ -10,7 +10,7 @@ from lextally.llm.staging import stored
 
 def _lowest(edges: DataFrame) -> DataFrame:
     """``edges`` with ``low``, the smallest neighbour of ``a`` or ``a`` itself."""
-    low = edges.groupBy("a").agg(F.min("b").alias("low"))
+    low = stored(edges.groupBy("a").agg(F.min("b").alias("low")), "lowest")
     return edges.join(low, "a").withColumn("low", F.least("a", "low"))
 
 

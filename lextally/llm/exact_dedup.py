@@ -60,7 +60,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("group_size"),
         F.min(F.struct((-F.col("chars")).alias("order"), "doc_id")).alias("best"),
     )
-    members = hashed.join(groups, "hash").select(
+    members = hashed.join(stored(groups, "exact-dedup-groups"), "hash").select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size"
     )
     singles = cards.join(suspects, ["length", "start"], "left_anti").select(

@@ -95,6 +95,7 @@ def mix_documents(
         .join(cuts.alias("c"), F.expr("t.source <=> c.source"), "left")
         .select("t.*", F.col("slice").alias("cut"), "before")
     )
+    plan = stored(plan, "mixing-plan")
     placed = sized.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source")).select("d.*", *[
         f"p.{c}" for c in ("source_size", "target", "epochs", "missing", "cut", "before")
     ])

@@ -182,7 +182,7 @@ def repeated_ranges(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     the passages of ``docs`` (``doc_id``, ``version``, ``text``) that occur more than once.
     Ranges may overlap."""
     entries = stored(docs.mapInArrow(_anchor_finder(length), _ENTRY), "passages-anchors")
-    twice = entries.groupBy("key").count().where("count > 1").select("key")
+    twice = stored(entries.groupBy("key").count().where("count > 1").select("key"), "passages-keys")
     entries = stored(entries.join(twice, "key", "left_semi"), "passages-recurring")
     sample = [F.first(c).alias(c) for c in ("doc_id", "version", "anchor", "first", "last")]
     regions = stored(
@@ -193,6 +193,7 @@ def repeated_ranges(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     )
 
     groups = regions.groupBy("key").agg(F.count(F.lit(1)).alias("n_regions")).where("n_regions > 1")
+    groups = stored(groups, "passages-groups")
     shards = F.least(F.lit(length - _ANCHOR_BYTES), F.ceil(F.col("n_regions") / _GROUP_REGIONS)).cast("int")
     wanted = regions.join(groups, "key").select(
         "doc_id", "version",

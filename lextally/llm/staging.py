@@ -2,6 +2,11 @@
 
 A job that reads a result more than once writes it to the shared work folder
 first: the rows are computed once, and a lost executor costs only its own tasks.
+
+Group totals that are joined back to the rows they came from are stored too. Taken
+straight from the aggregation, they would keep its partitioning, and all rows of a large
+group would have to meet in one task. Read from a table, both sides of the join are
+shuffled, so adaptive execution can split a large group over many tasks.
 """
 
 from __future__ import annotations
