@@ -5,7 +5,8 @@ folder. When files arrive as rows (a binary ``content`` column next to its
 ``path``), this vectorized UDF applies the same rule: ``.gz`` gzip,
 ``.bz2`` bzip2, ``.deflate`` zlib-wrapped deflate (RFC 1950), anything else
 as stored. It runs on Arrow batches inside the tasks that hold the rows;
-each call handles one file's bytes with the standard-library codec.
+each call handles one file's bytes with the standard-library codec. The
+bytes of plain files never leave the JVM.
 """
 
 from __future__ import annotations
@@ -47,4 +48,7 @@ def decompressed(path: str | Column, content: str | Column) -> Column:
     """Binary column: ``content`` decompressed according to ``path``."""
     path = F.col(path) if isinstance(path, str) else path
     content = F.col(content) if isinstance(content, str) else content
-    return _decompress_udf(path, content)
+    packed = F.lit(False)
+    for suffix in CODEC_SUFFIXES:
+        packed = packed | path.endswith(suffix)
+    return F.when(packed, _decompress_udf(path, F.when(packed, content))).otherwise(content)

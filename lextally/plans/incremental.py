@@ -23,9 +23,9 @@ def run_incremental_word_count(
     """One run of the incremental word count as a file stream on an
     ``availableNow`` trigger: take every readable file under ``root`` that
     earlier runs (sharing ``checkpoint``) have not taken, add its words to
-    the running totals and publish the changed words. Once ``compact_every``
-    micro-batches have piled up since the last snapshot they are folded into
-    a new one, so reads stay cheap while most runs write only what changed.
+    the running totals and publish the changed words. Every ``compact_every``
+    micro-batches the published ones are folded into a snapshot, so reads
+    stay cheap while most runs write only what changed.
     Returns the last published micro-batch id, or None before the first.
 
     The stream's checkpoint is the record of counted files and of the
@@ -40,11 +40,10 @@ def run_incremental_word_count(
         checkpoint,
         trigger={"availableNow": True},
         state_partitions=state_partitions,
+        compact_every=compact_every,
     )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    if len(totals.uncompacted_batches()) >= compact_every:
-        totals.compact()
     published = totals.published_batches()
     return published[-1] if published else None

@@ -10,7 +10,8 @@ plan Spark runs for the default options is::
 
 Counting is fully parallel; only the already-aggregated counts meet in one
 task when a single output file is asked for (``shards=1``). Larger
-vocabularies should use ``shards=N``.
+vocabularies should use ``shards=None`` (files sorted throughout) or
+``shards=N`` (files by a hash of the word).
 
 The counters come from the same run: records are carried through the
 aggregation (see :func:`counts_with_records`) and observed after the last
@@ -78,7 +79,7 @@ def run_word_count(
     key_sep: str = "\t",
     max_line_bytes: int | None = None,
     aggregate: bool = True,
-    shards: int = 1,
+    shards: int | None = 1,
     sep: str = "\t",
     compression: str | None = None,
     output_format: str = "text",

@@ -21,6 +21,7 @@ from lextally.operators.keyvalue import split_key_value
 from lextally.operators.metrics import corpus_metrics, grouped_metrics
 from lextally.operators.sketches import approx_vocabulary
 from lextally.operators.tokens import token_pairs, tokenize
+from lextally.operators.weights import word_weights
 from lextally.session import new_work_dir
 from lextally.sinks.text import write_counts
 from lextally.sources.tables import read_table, read_table_spread
@@ -284,3 +285,22 @@ def top_words_by_source(spark: SparkSession, tables_dir: str, limit: int = 100)
     order = Window.partitionBy("source").orderBy(F.desc("cnt"), "word")
     ranked = word_count_by_source(spark, tables_dir).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= limit).select("source", "rank", "word", "cnt")
+
+
+DOCUMENT_WORD_WEIGHTS_SQL = r"""
+WITH counts AS (
+    SELECT doc_id, word, count(*) AS cnt
+    FROM (SELECT doc_id, unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM documents)
+    GROUP BY doc_id, word
+), spread AS (
+    SELECT word, count(*) AS n_docs FROM counts GROUP BY word
+)
+SELECT doc_id, word, cnt, n_docs, cnt * ln((SELECT count(DISTINCT doc_id) FROM counts) / n_docs) AS weight
+FROM counts JOIN spread USING (word)
+"""
+
+
+def document_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of every document, weighed by how often it occurs there and how few
+    documents hold it, to find each document's telling words."""
+    return word_weights(read_table_spread(spark, tables_dir, "documents", "doc_id", "text"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lextally.functions.text import tokens_of
 from lextally.operators.counts import word_count_by
 from lextally.operators.metrics import grouped_metrics
 from lextally.session import new_work_dir
@@ -82,3 +83,44 @@ def file_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per readable file under ``corpus/``: ``path``, ``n_records``,
     ``n_tokens``, ``n_words``; empty files included."""
     return per_file_metrics(_visible_files(spark, tables_dir))
+
+
+def metrics_by_day(files: DataFrame, root: str = CORPUS_ROOT) -> DataFrame:
+    """``day``, ``n_files``, ``n_records``, ``n_tokens`` and ``n_words`` of ``files``
+    (``path``, ``content``) by the day folder below ``root``. Subfolders belong to their
+    day; files outside day folders form one group whose ``day`` is null. Empty files count
+    as files, and a word that occurs in two files of a day counts once."""
+    day = F.nullif(F.regexp_extract("path", rf"^{root}/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/", 1), F.lit(""))
+    dated = files.select("path", "content", day.alias("day"))
+    none = F.lit(0).cast("bigint")
+    text = grouped_metrics(file_lines(dated, keep=["day"]), ["day"], "value").withColumn("n_files", none)
+    n_files = dated.groupBy("day").agg(F.count(F.lit(1)).alias("n_files"))
+    counters = ("n_files", "n_records", "n_tokens", "n_words")
+    for counter in counters[1:]:
+        n_files = n_files.withColumn(counter, none)
+    return text.unionByName(n_files).groupBy("day").agg(*(F.sum(c).cast("bigint").alias(c) for c in counters))
+
+
+def corpus_metrics_by_file_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, lines, tokens and distinct words of each day folder under ``corpus/``."""
+    return metrics_by_day(_visible_files(spark, tables_dir))
+
+
+def word_index(files: DataFrame) -> DataFrame:
+    """Where each word occurs in ``files`` (``path``, ``content``): ``word``, ``path``,
+    ``cnt`` (occurrences in the file) and ``lines``, the numbers of the file's lines that
+    hold it, ascending. Repeats on a line collapse before the line numbers are gathered."""
+    words = file_lines(files).select("path", "line_no", F.explode(tokens_of("value")).alias("word"))
+    per_line = words.groupBy("word", "path", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("word", "path").agg(
+        F.sum("n").alias("cnt"), F.sort_array(F.collect_list("line_no")).alias("lines")
+    )
+
+
+def stored_word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the word index of the readable files under ``corpus/`` as a table in the work
+    area and return it. Its rows lie in ranges of ``word``, so a lookup reads few files."""
+    table_path = new_work_dir(spark, "word_index")
+    index = word_index(_visible_files(spark, tables_dir))
+    index.repartitionByRange("word").sortWithinPartitions("word", "path").write.parquet(table_path)
+    return spark.read.schema(index.schema).parquet(table_path)

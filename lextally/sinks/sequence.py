@@ -52,7 +52,7 @@ def write_sequence_records(df: DataFrame, path: str, compression: str | None = N
     pairs.saveAsNewAPIHadoopFile(path, _OUTPUT_FORMAT, keyClass=_TEXT, valueClass=_INT, conf=conf)
 
 
-def write_sequence_counts(df: DataFrame, path: str, shards: int = 1, compression: str | None = None) -> None:
+def write_sequence_counts(df: DataFrame, path: str, shards: int | None = 1, compression: str | None = None) -> None:
     """Write ``word``, ``cnt`` as (Text, IntWritable) records sorted by word
     into the new folder ``path``; refuse an existing target."""
     laid = lay_out_counts(checked_int32(df.select("word", "cnt")), shards)

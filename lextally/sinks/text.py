@@ -7,10 +7,14 @@ target folder, even an empty one, is refused.
 
 ``shards=1`` (the default) writes one sorted file. That file is written by
 one task, after the counts have been aggregated on all executors, so the
-single task sees one row per distinct word, not the text. For very large
-vocabularies use ``shards=N``: each word goes to shard
-``shard_of(word, N)`` (see :mod:`lextally.functions.shard`), shard ``i`` is
-written by task ``i`` to part file ``i``, and each file is sorted.
+single task sees one row per distinct word, not the text. Two layouts write
+large vocabularies in parallel:
+
+* ``shards=None`` writes as many files as the counts need, sorted
+  throughout: every word of a part file comes before those of the next one.
+* ``shards=N`` sends each word to shard ``shard_of(word, N)`` (see
+  :mod:`lextally.functions.shard`). Shard ``i`` is written by task ``i`` to
+  part file ``i``, and each file is sorted.
 """
 
 from __future__ import annotations
@@ -24,10 +28,13 @@ from lextally.functions.shard import shard_of
 COMPRESSIONS = ("gzip", "bzip2", "deflate")
 
 
-def lay_out_counts(df: DataFrame, shards: int = 1, key: str = "word") -> DataFrame:
+def lay_out_counts(df: DataFrame, shards: int | None = 1, key: str = "word") -> DataFrame:
     """Place count rows into their output partitions, each sorted by
-    ``key``: one partition for ``shards=1``, else partition ``i`` holds the
-    words of shard ``i``. Null keys (if any) go to partition 0."""
+    ``key``: one partition for ``shards=1``, ranges of ``key`` in ascending
+    order for ``shards=None``, else partition ``i`` holds the words of shard
+    ``i``. Null keys (if any) go to partition 0."""
+    if shards is None:
+        return df.repartitionByRange(key).sortWithinPartitions(key)
     if shards < 1:
         raise ValueError("shards must be at least 1")
     if shards == 1:
@@ -61,7 +68,7 @@ def write_counts(
     df: DataFrame,
     path: str,
     sep: str = "\t",
-    shards: int = 1,
+    shards: int | None = 1,
     compression: str | None = None,
 ) -> None:
     """Write a word count table (``word``, ``cnt``) as sorted

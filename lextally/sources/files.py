@@ -182,13 +182,10 @@ def file_lines(files: DataFrame, keep: Sequence[str] = ("path",)) -> DataFrame:
         "text",
         F.when(F.col("text").startswith(_BOM), F.expr("substring(text, 2)")).otherwise(F.col("text")),
     )
-    parts = F.split(F.col("text"), r"\r\n|\r|\n", -1)
-    ends_open = F.col("text").endswith("\n") | F.col("text").endswith("\r")
-    lines = (
-        F.when(F.col("text") == "", F.array().cast("array<string>"))
-        .when(ends_open, F.slice(parts, 1, F.size(parts) - 1))
-        .otherwise(parts)
-    )
+    whole = F.col("text")
+    terminator = F.when(whole.endswith("\r\n"), 2).when(whole.endswith("\n") | whole.endswith("\r"), 1).otherwise(0)
+    body = whole.substr(F.lit(1), F.length(whole) - terminator)
+    lines = F.when(whole != "", F.split(body, r"\r\n|\r|\n", -1))
     return text.select(
         *keep, F.posexplode(lines).alias("line_no", "value")
     ).withColumn("line_no", F.col("line_no").cast("bigint"))

@@ -13,6 +13,9 @@ them to a :class:`TotalsChangelog`:
 * the micro-batch id names each publication, so a micro-batch that Spark
   replays after a failure or restart (same id, same rows) is published
   once;
+* every ``compact_every`` micro-batches the published ones are folded into
+  a snapshot, so reading the totals stays cheap however long the stream
+  runs;
 * the stream's progress (which files or rows were taken) and its state
   are in its checkpoint folder, so a stopped stream resumes where it
   stopped and takes files that arrived meanwhile.
@@ -36,6 +39,10 @@ from lextally.operators.counts import word_count
 from lextally.sinks.changelog import TotalsChangelog
 
 
+# Micro-batches between two snapshots of the totals.
+COMPACT_EVERY = 32
+
+
 def _start(
     totals_stream: DataFrame,
     totals: TotalsChangelog,
@@ -43,9 +50,12 @@ def _start(
     trigger: dict | None,
     query_name: str | None,
     state_partitions: int | None,
+    compact_every: int,
 ) -> StreamingQuery:
     def publish(changed: DataFrame, batch_id: int) -> None:
         totals.publish(changed, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            totals.compact()
 
     writer = (
         totals_stream.writeStream.outputMode("update")
@@ -120,6 +130,7 @@ def start_word_count(
     trigger: dict | None = None,
     query_name: str | None = None,
     state_partitions: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep ``totals`` holding the running word counts of the text column
     ``col`` of ``stream``; one publication of changed words per
@@ -127,7 +138,7 @@ def start_word_count(
     running totals when the stream first starts (default: the session's
     shuffle partitions); size it to the vocabulary, not to one batch."""
     counts = word_count(stream, tokens=tokens_of(repair_utf8(col)))
-    return _start(counts, totals, checkpoint, trigger, query_name, state_partitions)
+    return _start(counts, totals, checkpoint, trigger, query_name, state_partitions, compact_every)
 
 
 def start_count_merge(
@@ -137,10 +148,11 @@ def start_count_merge(
     trigger: dict | None = None,
     query_name: str | None = None,
     state_partitions: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep ``totals`` holding the running totals of a stream of partial
     count rows (``word``, ``cnt``); each micro-batch updates only the words
     it holds. Rows add as given. ``state_partitions`` as in
     :func:`start_word_count`."""
     merged = stream.groupBy("word").agg(F.sum(F.col("cnt").cast("bigint")).alias("cnt"))
-    return _start(merged, totals, checkpoint, trigger, query_name, state_partitions)
+    return _start(merged, totals, checkpoint, trigger, query_name, state_partitions, compact_every)

@@ -288,3 +288,18 @@ def test_empty_input_round_trip(spark, tmp_dir):
     assert m == {"n_records": 0, "n_tokens": 0, "n_words": 0}
     assert os.path.exists(f"{tmp_dir}/out/_SUCCESS")
     assert read_count_lines(spark, f"{tmp_dir}/out").count() == 0
+
+
+def test_output_sorted_across_files(spark, tmp_dir):
+    write(f"{tmp_dir}/in/a.txt", b"\n".join(b"w%03d both" % i for i in range(200)))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        metrics = run_word_count(spark, f"{tmp_dir}/in", f"{tmp_dir}/out", shards=None)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    assert metrics == {"n_records": 200, "n_tokens": 400, "n_words": 201}
+    files = part_files(f"{tmp_dir}/out")
+    assert len(files) > 2
+    lines = [line for name in files for line in open(f"{tmp_dir}/out/{name}").read().splitlines()]
+    assert lines == ["both\t200"] + [f"w{i:03d}\t1" for i in range(200)]

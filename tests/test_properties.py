@@ -212,6 +212,8 @@ def test_output_layout(spark):
     one = lay_out_counts(df, 1)
     assert one.rdd.getNumPartitions() == 1
     assert [r.word for r in one.collect()] == sorted(w for w, _ in words)
+    ranges = lay_out_counts(df.repartition(3), None).rdd.glom().collect()
+    assert [r.word for part in ranges for r in part] == sorted(w for w, _ in words)
     four = lay_out_counts(df, 4)
     assert four.rdd.getNumPartitions() == 4
     parts = four.rdd.glom().collect()

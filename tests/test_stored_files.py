@@ -183,3 +183,27 @@ def test_folder_lines_across_splits(spark, tmp_dir):
         for n, line in enumerate(lines_of(name, data)):
             want.append((name.rsplit("/", 1)[-1], n, line))
     assert got == sorted(want)
+
+
+def test_word_index_and_day_metrics(spark):
+    from lextally.plans.stored_files import metrics_by_day, word_index
+
+    # Made up for the test.
+    files = spark.createDataFrame(
+        [
+            ("corpus/2026-10-01/a.txt", b"a b a\nb\n\na"),
+            ("corpus/2026-10-01/retry/b.gz", gzip.compress(b"a c\r\n")),
+            ("corpus/2026-10-01/empty", b""),
+            ("corpus/c.txt", b"\n"),
+        ],
+        "path STRING, content BINARY",
+    )
+    index = {(r.word, r.path[7:]): (r.cnt, r.lines) for r in word_index(files).collect()}
+    assert index == {
+        ("a", "2026-10-01/a.txt"): (3, [0, 3]),
+        ("b", "2026-10-01/a.txt"): (2, [0, 1]),
+        ("a", "2026-10-01/retry/b.gz"): (1, [0]),
+        ("c", "2026-10-01/retry/b.gz"): (1, [0]),
+    }
+    days = {tuple(r) for r in metrics_by_day(files).collect()}
+    assert days == {("2026-10-01", 3, 5, 7, 3), (None, 1, 1, 0, 0)}

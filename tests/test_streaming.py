@@ -68,3 +68,16 @@ def test_late_file_with_old_modification_time_counts(spark, tmp_dir):
     q.processAllAvailable()
     q.stop()
     assert rows(totals.read()) == [("a", 2), ("b", 1)]
+
+
+def test_long_stream_is_compacted(spark, tmp_dir):
+    totals = TotalsChangelog(spark, f"{tmp_dir}/totals")
+    for i in range(5):
+        write(f"{tmp_dir}/in/{i}.txt", f"x w{i}\n")
+    stream = text_stream(spark, f"{tmp_dir}/in", max_files_per_trigger=1)
+    q = start_word_count(stream, totals, f"{tmp_dir}/ck", state_partitions=2, compact_every=3)
+    q.processAllAvailable()
+    q.stop()
+    assert len(totals.published_batches()) == 5
+    assert len(totals.uncompacted_batches()) < 3
+    assert rows(totals.read()) == [*((f"w{i}", 1) for i in range(5)), ("x", 5)]

@@ -17,6 +17,7 @@ CASES = [
     (lines.short_lines, lines.MAX_LINE_FILTER_SQL),
     (lines.keyed_line_split, lines.KEY_VALUE_SPLIT_SQL),
     (lines.source_char_totals, lines.SOURCE_CHAR_TOTALS_SQL),
+    (lines.document_word_weights, lines.DOCUMENT_WORD_WEIGHTS_SQL),
     (batches.merged_batch_counts, batches.MERGED_COUNTS_SQL),
     (batches.batch_word_sums, batches.BATCH_WORD_SUMS_SQL),
     (batches.stored_word_shards, batches.WORD_SHARD_SQL),
@@ -39,6 +40,15 @@ ODD_CASES = [
     (lines.document_word_count, lines.DOCUMENT_WORD_COUNT_SQL),
     (lines.document_word_count_by_language, lines.WORD_COUNT_BY_LANGUAGE_SQL),
     (lines.source_char_totals, lines.SOURCE_CHAR_TOTALS_SQL),
+    (lines.document_word_weights, lines.DOCUMENT_WORD_WEIGHTS_SQL),
+    (lines.line_word_count, lines.WORD_COUNT_SQL),
+    (lines.line_corpus_metrics, lines.CORPUS_METRICS_SQL),
+    (lines.short_lines, lines.MAX_LINE_FILTER_SQL),
+    (lines.keyed_line_split, lines.KEY_VALUE_SPLIT_SQL),
+    (lines.top_words_by_source, lines.TOP_WORDS_BY_SOURCE_SQL),
+    (batches.merged_batch_counts, batches.MERGED_COUNTS_SQL),
+    (batches.batch_word_sums, batches.BATCH_WORD_SUMS_SQL),
+    (batches.upserted_word_totals, batches.UPSERTED_TOTALS_SQL),
 ]
 
 
