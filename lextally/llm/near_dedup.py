@@ -186,7 +186,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: int = 80, hubs: int
 
     bands = sets.select("rep", F.explode("bands").alias("band"))
     heads = bands.groupBy("band").agg(F.min("rep").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    heads = stored(heads, "near-dedup-heads")
     candidates = bands.join(heads, "band").where("rep != head").select(F.col("rep").alias("a"), F.col("head").alias("b"))
     found = connected_components(candidates.distinct())
     found = found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
@@ -194,7 +193,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: int = 80, hubs: int
     sizes = found.groupBy("root").agg(
         F.ceil(F.sum("n_shingles") / _SHARD_SHINGLES).cast("int").alias("shards"), F.count(F.lit(1)).alias("n_members")
     )
-    sizes = stored(sizes, "near-dedup-families")
     families = found.join(sizes, "root").select(F.col("root").alias("family"), F.col("node").alias("rep"), "shards", "n_members")
     members = families.join(rows.withColumnRenamed("doc_id", "rep"), "rep")
     members = members.withColumn("shard", F.pmod(F.xxhash64("rep"), F.col("shards")).cast("int"))
