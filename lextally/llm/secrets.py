@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -94,9 +96,12 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if "=" in text or ":" in text:
-        known = list(spans)
+        starts = sorted(a for _, a, _ in spans)
+        # The farthest end of all spans up to each start settles what lies inside one.
+        ends = list(accumulate((b for _, _, b in sorted(spans, key=lambda s: s[1])), max))
         for start, end in dict.fromkeys(_literals(text)):
-            if not any(a <= start and end <= b for _, a, b in known):
+            before = bisect_right(starts, start)
+            if not before or ends[before - 1] < end:
                 spans.append(("literal", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
