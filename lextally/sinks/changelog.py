@@ -1,7 +1,7 @@
 """A running totals table kept as a changelog of micro-batches.
 
 A streaming aggregation in update mode emits, for each micro-batch, only the
-words whose totals changed, with their new totals. Each micro-batch's rows
+words (or other keys) whose totals changed, with their new totals. Each micro-batch's rows
 are written to a folder of their own and published by creating the marker
 ``_batches/<batch id>`` naming that folder (creation is exclusive), so:
 
@@ -28,10 +28,12 @@ from lextally.sources import hadoop_fs
 
 
 class TotalsChangelog:
-    def __init__(self, spark: SparkSession, root: str, key: str = "word", value: str = "cnt"):
+    def __init__(self, spark: SparkSession, root: str, keys: str = "word STRING", value: str = "cnt"):
+        """``keys`` declares the columns that a total belongs to."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key = key
+        self.schema = f"{keys}, {value} BIGINT"
+        self.keys = [column.split()[0] for column in keys.split(",")]
         self.value = value
 
     def _markers(self) -> str:
@@ -44,13 +46,13 @@ class TotalsChangelog:
         return sorted(int(n) for n in hadoop_fs.list_names(self.spark, self._markers()) if n.isdigit())
 
     def publish(self, changed: DataFrame, batch_id: int) -> bool:
-        """Publish the changed totals (key, value) of micro-batch
+        """Publish the changed totals (keys, value) of micro-batch
         ``batch_id``; return False when that batch was already published."""
         marker = f"{self._markers()}/{batch_id:020d}"
         if hadoop_fs.exists(self.spark, marker):
             return False
         folder = f"changes/batch-{batch_id:020d}-{uuid.uuid4().hex}"
-        rows = changed.select(self.key, F.col(self.value).cast("bigint").alias(self.value)).withColumn(
+        rows = changed.select(*self.keys, F.col(self.value).cast("bigint").alias(self.value)).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")
         )
         rows.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
@@ -104,10 +106,10 @@ class TotalsChangelog:
         if folders:
             frames.append(self.spark.read.parquet(*folders))
         if not frames:
-            return self.spark.createDataFrame([], f"{self.key} STRING, {self.value} BIGINT")
+            return self.spark.createDataFrame([], self.schema)
         rows = frames[0]
         for f in frames[1:]:
             rows = rows.unionByName(f)
-        return rows.groupBy(self.key).agg(
+        return rows.groupBy(*self.keys).agg(
             F.max_by(self.value, "batch_id").cast("bigint").alias(self.value)
         )

@@ -156,3 +156,28 @@ def start_count_merge(
     :func:`start_word_count`."""
     merged = stream.groupBy("word").agg(F.sum(F.col("cnt").cast("bigint")).alias("cnt"))
     return _start(merged, totals, checkpoint, trigger, query_name, state_partitions, compact_every)
+
+
+def start_daily_word_count(
+    stream: DataFrame,
+    totals: TotalsChangelog,
+    checkpoint: str,
+    line_id: str = "line_id",
+    col: str = "value",
+    written_at: str = "written_at",
+    trigger: dict | None = None,
+    query_name: str | None = None,
+    state_partitions: int | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Keep ``totals`` (keys ``day DATE, word STRING``) holding the word counts of each
+    UTC day on which lines were written. A line that lands late corrects its own day, and
+    rows that share a ``line_id`` are copies of one line, which counts once however far
+    apart they land. The ids of all lines taken therefore stay in the stream's state,
+    next to one total per day and word."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(written_at) / 86400).cast("int"))
+    lines = stream.dropDuplicates([line_id]).select(day.alias("day"), tokens_of(repair_utf8(col)).alias("words"))
+    counts = lines.select("day", F.explode("words").alias("word")).groupBy("day", "word").agg(
+        F.count(F.lit(1)).alias("cnt")
+    )
+    return _start(counts, totals, checkpoint, trigger, query_name, state_partitions, compact_every)

@@ -7,6 +7,7 @@ from lextally.sinks.changelog import TotalsChangelog
 from lextally.streaming.running_counts import (
     file_table_stream,
     start_count_merge,
+    start_daily_word_count,
     start_word_count,
     text_stream,
 )
@@ -81,3 +82,28 @@ def test_long_stream_is_compacted(spark, tmp_dir):
     assert len(totals.published_batches()) == 5
     assert len(totals.uncompacted_batches()) < 3
     assert rows(totals.read()) == [*((f"w{i}", 1) for i in range(5)), ("x", 5)]
+
+
+def test_daily_counts_take_late_lines_and_drop_copies(spark, tmp_dir):
+    landing, ck = f"{tmp_dir}/landing", f"{tmp_dir}/ck"
+    totals = TotalsChangelog(spark, f"{tmp_dir}/totals", keys="day DATE, word STRING")
+    assert rows(totals.read()) == []
+    schema = "line_id BIGINT, value STRING, written_at TIMESTAMP"
+
+    def land(*lines):
+        table = spark.createDataFrame(lines, "line_id BIGINT, value STRING, at STRING")
+        table.select("line_id", "value", table["at"].cast("timestamp").alias("written_at")).coalesce(1).write.mode(
+            "append"
+        ).parquet(landing)
+
+    land((1, "a b a", "2026-01-02T23:59:59Z"), (2, None, "2026-01-02T00:00:00Z"), (3, "a", "2026-01-03T00:00:00Z"))
+    q = start_daily_word_count(file_table_stream(spark, landing, schema), totals, ck, state_partitions=2)
+    q.processAllAvailable()
+    q.stop()
+    land((1, "a b a", "2026-01-02T23:59:59Z"), (4, "b", "2026-01-02T12:00:00Z"), (5, "c", "1969-12-31T23:00:00Z"))
+    q = start_daily_word_count(file_table_stream(spark, landing, schema), totals, ck, state_partitions=2)
+    q.processAllAvailable()
+    q.stop()
+    assert [(str(day), word, n) for day, word, n in rows(totals.read())] == [
+        ("1969-12-31", "c", 1), ("2026-01-02", "a", 2), ("2026-01-02", "b", 2), ("2026-01-03", "a", 1)
+    ]
