@@ -121,7 +121,7 @@ def _comparer(words: int, share: int):
 
         last = None
         for batch in batches:
-            keys = np.stack([batch["family"].to_numpy(), batch["shard"].to_numpy()], axis=1)
+            keys = np.stack([batch[c].to_numpy() for c in ("family", "shard", "block")], axis=1)
             cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
             for a, b in zip(cuts, cuts[1:]):
                 if a == b:
@@ -139,14 +139,28 @@ def _comparer(words: int, share: int):
 
 def _links_to_hubs(members: DataFrame, hubs: DataFrame, words: int, share: int) -> DataFrame:
     """Links between ``hubs`` (``rep``) and the members of their families. A family's
-    members are dealt to shards of bounded size, and each shard gets all its hubs."""
+    members are dealt to shards and its hubs to blocks, both of bounded size, and each
+    shard meets each block by itself."""
     chosen = members.join(hubs, "rep", "left_semi")
-    everywhere = chosen.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    columns = ["family", "shard", "rep", "text"]
-    rows = members.select(*columns, F.lit(False).alias("is_hub")).unionByName(
-        everywhere.select(*columns, F.lit(True).alias("is_hub"))
+    large = F.col("shards") > 1
+    blocks = chosen.where(large).groupBy("family").agg(
+        F.ceil(F.sum("n_shingles") / _SHARD_SHINGLES).cast("int").alias("blocks")
     )
-    dealt = rows.repartition("family", "shard").sortWithinPartitions("family", "shard")
+    blocks = stored(blocks, "near-dedup-blocks")
+
+    def with_blocks(rows: DataFrame) -> DataFrame:
+        return rows.where(~large).withColumn("blocks", F.lit(1)).unionByName(rows.where(large).join(blocks, "family"))
+
+    columns = ["family", "shard", "block", "rep", "text"]
+    met = with_blocks(members).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    meeting = with_blocks(chosen).withColumns({
+        "block": F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"),
+        "shard": F.explode(F.sequence(F.lit(0), F.col("shards") - 1)),
+    })
+    rows = met.select(*columns, F.lit(False).alias("is_hub")).unionByName(
+        meeting.select(*columns, F.lit(True).alias("is_hub"))
+    )
+    dealt = rows.repartition("family", "shard", "block").sortWithinPartitions("family", "shard", "block")
     return dealt.mapInArrow(_comparer(words, share), "a BIGINT, b BIGINT")
 
 
@@ -195,7 +209,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: int = 80, hubs: int
         F.ceil(F.sum("n_shingles") / _SHARD_SHINGLES).cast("int").alias("shards"), F.count(F.lit(1)).alias("n_members")
     )
     sizes = stored(sizes, "near-dedup-families")
-    families = found.join(sizes, "root").select(F.col("root").alias("family"), F.col("node").alias("rep"), "shards", "n_members")
+    families = found.join(sizes, "root").select(F.col("root").alias("family"), F.col("node").alias("rep"), "n_shingles", "shards", "n_members")
     members = families.join(rows.withColumnRenamed("doc_id", "rep"), "rep")
     members = members.withColumn("shard", F.pmod(F.xxhash64("rep"), F.col("shards")).cast("int"))
     members = stored(members, "near-dedup-members")
