@@ -7,7 +7,8 @@ passages mostly share theirs, so the corpus shrinks to one row per anchor.
 
 Anchors that occur once settle their passages. If all that an anchor stands for, the
 region, occurs again as a whole, its passages all repeat. Only where regions around
-equal anchors differ are their texts fetched and compared passage by passage.
+equal anchors differ are their texts fetched and compared passage by passage: within
+one task for most anchors, as rows that Spark counts for the very frequent ones.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lextally.llm.staging import stored
@@ -31,6 +32,7 @@ _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _LOW = np.uint64(0xFFFFFFFF)
 _GROUP_REGIONS = 20_000
 _CHUNK_REGIONS = 4_000
+_LISTED_REGIONS = 500
 
 
 def _string_hashes(data: np.ndarray, size: int, known: np.ndarray | None = None, width: int = 1) -> np.ndarray:
@@ -101,7 +103,7 @@ def _anchor_finder(length: int):
 
 
 _REGION = (
-    "doc_id BIGINT, version BIGINT, key BIGINT, anchor BIGINT, first BIGINT, alone BOOLEAN, shards INT, body BINARY"
+    "doc_id BIGINT, version BIGINT, key BIGINT, anchor BIGINT, first BIGINT, alone BOOLEAN, body BINARY"
 )
 
 
@@ -117,7 +119,6 @@ def _region_cutter(length: int):
                     + [pa.array([r[c] for r in wanted], pa.int64()) for c in ("key", "anchor", "first")]
                     + [
                         pa.array([r["alone"] for r in wanted], pa.bool_()),
-                        pa.array([r["shards"] for r in wanted], pa.int32()),
                         pa.array([text[r["first"] : r["last"] + length] for r in wanted], pa.binary()),
                     ],
                     [c.split()[0] for c in _REGION.split(", ")],
@@ -126,19 +127,43 @@ def _region_cutter(length: int):
     return cut
 
 
-def _repeats_in(regions: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Byte ranges of passages that occur in more than one of ``regions``."""
+def _passages_in(regions: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every passage of ``regions``, its region and where its text has it."""
     bodies = regions["body"]
     at = np.frombuffer(bodies.buffers()[1], np.int32)[bodies.offset : bodies.offset + len(bodies) + 1].astype(np.int64)
     hashes = mix(_string_hashes(np.frombuffer(bodies.buffers()[2], np.uint8)[at[0] : at[-1]], length))
     at = at - at[0]
     start = np.arange(len(hashes))
     owner = np.searchsorted(at, start, "right") - 1
-    anchor, first = regions["anchor"].to_numpy(), regions["first"].to_numpy()
-    place = start - at[owner] + first[owner]
-    turn = (anchor[owner] - place) % regions["shards"].to_numpy()[owner]
-    use = (start + length <= at[owner + 1]) & (turn == regions["shard"].to_numpy()[owner])
-    hashes, owner, place = hashes[use], owner[use], place[use]
+    use = start + length <= at[owner + 1]
+    hashes, owner, start = hashes[use], owner[use], start[use]
+    return hashes, owner, start - at[owner] + regions["first"].to_numpy()[owner]
+
+
+_PASSAGE = "doc_id BIGINT, version BIGINT, key BIGINT, shift BIGINT, passage BIGINT, start BIGINT, alone BOOLEAN"
+
+
+def _passage_lister(length: int):
+    def list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, _LISTED_REGIONS):
+                regions = batch.slice(first, _LISTED_REGIONS)
+                hashes, owner, place = _passages_in(regions, length)
+                shift = regions["anchor"].to_numpy()[owner] - place
+                rows = pa.array(owner)
+                yield pa.RecordBatch.from_arrays(
+                    [regions[c].take(rows) for c in ("doc_id", "version", "key")]
+                    + [pa.array(x) for x in (shift, hashes.view(np.int64), place)]
+                    + [regions["alone"].take(rows)],
+                    [c.split()[0] for c in _PASSAGE.split(", ")],
+                )
+
+    return list_passages
+
+
+def _repeats_in(regions: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Byte ranges of passages that occur in more than one of ``regions``."""
+    hashes, owner, place = _passages_in(regions, length)
     _, which, count = np.unique(hashes, return_inverse=True, return_counts=True)
     again = (count[which] > 1) & regions["alone"].to_numpy(zero_copy_only=False)[owner]
     owner, place = owner[again], place[again]
@@ -177,6 +202,19 @@ def _region_comparer(length: int):
     return compare
 
 
+def _recurring_passages(passages: DataFrame, length: int) -> DataFrame:
+    """Byte ranges of passages that occur in more than one region. Equal passages have
+    equal anchors at equal distances (``shift``)."""
+    same = ["key", "shift", "passage"]
+    again = stored(passages.groupBy(*same).count().where("count > 1").select(*same), "passages-again")
+    found = passages.where("alone").join(again, same, "left_semi")
+    # Neighbouring starts less their rank are equal: one range for each run of them.
+    rank = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy("start"))
+    return found.withColumn("run", F.col("start") - rank).groupBy("doc_id", "version", "run").agg(
+        F.min("start").alias("start"), (F.max("start") + length).alias("end")
+    ).drop("run")
+
+
 def repeated_ranges(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     """``doc_id``, ``version``, ``start`` and ``end`` (bytes): ranges that cover exactly
     the passages of ``docs`` (``doc_id``, ``version``, ``text``) that occur more than once.
@@ -194,16 +232,20 @@ def repeated_ranges(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
 
     groups = regions.groupBy("key").agg(F.count(F.lit(1)).alias("n_regions")).where("n_regions > 1")
     groups = stored(groups, "passages-groups")
-    shards = F.least(F.lit(length - _ANCHOR_BYTES), F.ceil(F.col("n_regions") / _GROUP_REGIONS)).cast("int")
-    wanted = regions.join(groups, "key").select(
-        "doc_id", "version",
-        F.struct("key", "anchor", "first", "last", (F.col("n") == 1).alias("alone"), shards.alias("shards")).alias("r"),
-    )
-    wanted = wanted.groupBy("doc_id", "version").agg(F.collect_list("r").alias("regions"))
-    bodies = docs.join(wanted, ["doc_id", "version"]).mapInArrow(_region_cutter(length), _REGION)
-    dealt = bodies.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    dealt = dealt.repartition("key", "shard").sortWithinPartitions("shard", "key")
+    crowded = F.col("n_regions") > _GROUP_REGIONS
+
+    def bodies(of: DataFrame) -> DataFrame:
+        wanted = regions.join(of, "key").select(
+            "doc_id", "version", F.struct("key", "anchor", "first", "last", (F.col("n") == 1).alias("alone")).alias("r")
+        )
+        wanted = wanted.groupBy("doc_id", "version").agg(F.collect_list("r").alias("regions"))
+        return docs.join(wanted, ["doc_id", "version"]).mapInArrow(_region_cutter(length), _REGION)
+
+    dealt = bodies(groups.where(~crowded)).repartition("key").sortWithinPartitions("key")
     parts = dealt.mapInArrow(_region_comparer(length), "doc_id BIGINT, version BIGINT, start BIGINT, end BIGINT")
+    if groups.where(crowded).limit(1).count():
+        passages = bodies(groups.where(crowded)).mapInArrow(_passage_lister(length), _PASSAGE)
+        parts = parts.unionByName(_recurring_passages(passages, length))
     return whole.unionByName(parts)
 
 
