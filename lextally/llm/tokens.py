@@ -3,6 +3,8 @@
 A byte-level BPE splits a text into words before it merges anything, so a
 text's ids are the ids of its words put end to end. Words recur, texts don't:
 each worker process encodes a word once and keeps its ids in a bounded cache.
+Texts that hold one of the tokenizer's added tokens are encoded as a whole, since
+such a token can stand anywhere, also across words.
 """
 
 from __future__ import annotations
@@ -47,12 +49,12 @@ class TextEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills the cores
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._known: dict[str, bytes] = {}
 
     def _encode_block(self, texts: list[str]) -> Iterator[bytes]:
-        words = [_WORD.findall(t) for t in texts]
+        words = [[t] if any(a in t for a in self._added) else _WORD.findall(t) for t in texts]
         known = self._known
         new = list(set(chain.from_iterable(words)).difference(known))
         found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
