@@ -27,60 +27,72 @@ def _recurring(cards: DataFrame, keys: list[str]) -> DataFrame:
     return cards.groupBy(*keys).count().where("count > 1").select(*keys)
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``keep_id``, ``group_size`` (BIGINT) and ``kept`` for every row
-    of ``docs`` (``doc_id``, ``text``; other columns are ignored).
+def _row() -> Column:
+    """What tells a row of ``doc_id`` and ``text`` from others, also from those that have
+    the same ``doc_id`` or none. Structs are equal if nulls stand at the same places."""
+    text = F.coalesce("text", F.lit(""))
+    return F.struct("doc_id", F.xxhash64(text).alias("text"), F.char_length(text).alias("chars"))
 
-    Of equal texts, the row with the most characters in its original text stays,
-    then the smallest ``doc_id``. Null and empty texts are equal to each other and
-    to texts of blanks only. A repeated row counts as a copy of itself; both are
-    ``kept``, as they carry the same id. An empty table gives no rows."""
+
+def _copies(docs: DataFrame) -> DataFrame:
+    """``row``, the ``best`` row of its group and ``group_size`` for every row."""
     body = without_blanks()
-    cards = docs.select(
-        "doc_id",
+    keyed = docs.select(
+        _row().alias("row"),
         F.char_length(body).alias("length"),
         F.xxhash64(F.substring(body, 1, _START_CHARS)).alias("start"),
+        "text",
     )
-    cards = stored(cards, "exact-dedup-cards")
+    cards = stored(keyed.drop("text"), "exact-dedup-cards")
     # Counted per length and start at once: the rows of one frequent length then never
     # meet in one task, and a length that occurs once drops out all the same.
     suspects = stored(_recurring(cards, ["length", "start"]), "exact-dedup-suspects")
 
-    keyed = docs.select(
-        "doc_id",
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.char_length(body).alias("length"),
-        F.xxhash64(F.substring(body, 1, _START_CHARS)).alias("start"),
-    )
     hashed = keyed.join(suspects, ["length", "start"], "left_semi").select(
-        "doc_id", F.char_length("text").alias("chars"), F.sha2(without_blanks(), 256).alias("hash")
+        "row", F.sha2(without_blanks(), 256).alias("hash")
     )
     hashed = stored(hashed, "exact-dedup-hashes")
-    groups = hashed.groupBy("hash").agg(
-        F.count(F.lit(1)).alias("group_size"),
-        F.min(F.struct((-F.col("chars")).alias("order"), "doc_id")).alias("best"),
-    )
-    members = hashed.join(stored(groups, "exact-dedup-groups"), "hash").select(
-        "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size"
-    )
+    order = F.struct(F.isnull("row.doc_id"), -F.col("row.chars"), "row.doc_id", "row.text")
+    groups = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("group_size"), F.min_by("row", order).alias("best"))
+    members = hashed.join(stored(groups, "exact-dedup-groups"), "hash").select("row", "best", "group_size")
     singles = cards.join(suspects, ["length", "start"], "left_anti").select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size")
+        "row", F.col("row").alias("best"), F.lit(1).cast("bigint").alias("group_size")
     )
-    return members.unionByName(singles).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    return members.unionByName(singles)
+
+
+_RESULT = ["row.doc_id", "best.doc_id AS keep_id", "group_size", "row.doc_id <=> best.doc_id AS kept"]
+
+
+def exact_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``keep_id``, ``group_size`` (BIGINT) and ``kept`` for every row
+    of ``docs`` (``doc_id``, ``text``; other columns are ignored).
+
+    Of equal texts, the row with the most characters in its original text stays,
+    then the smallest ``doc_id``; one without ``doc_id`` only if no copy has any. Null
+    and empty texts are equal to each other and to texts of blanks only. A repeated row
+    counts as a copy of itself; both are ``kept``, as they carry the same id. An empty
+    table gives no rows."""
+    return _copies(docs).selectExpr(*_RESULT)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of equal texts, with all columns of ``docs``."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    kept = _copies(docs).where("row = best").select(F.col("row").alias("_row")).distinct()
+    return docs.withColumn("_row", _row()).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The duplicate group of every document, with the SHA-256 of its text without
     blanks (``text_sha256``)."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    digests = docs.groupBy("doc_id").agg(F.min(F.sha2(without_blanks(), 256)).alias("text_sha256"))
-    return exact_duplicates(docs).join(digests, "doc_id")
+    return copies_with_digests(read_table(spark, tables_dir, "documents"))
+
+
+def copies_with_digests(docs: DataFrame) -> DataFrame:
+    """:func:`exact_duplicates` with ``text_sha256``, the SHA-256 of each text without
+    blanks."""
+    digests = docs.groupBy(_row().alias("row")).agg(F.min(F.sha2(without_blanks(), 256)).alias("text_sha256"))
+    return _copies(docs).join(digests, "row").selectExpr(*_RESULT, "text_sha256")
 
 
 #: The same result stated in SQL over the table ``documents``.

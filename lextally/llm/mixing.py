@@ -9,7 +9,7 @@ more, so that each source's words meet its target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lextally.llm.staging import stored
@@ -48,6 +48,10 @@ def source_targets(
     return filled.select("source", "source_size", target.alias("target"))
 
 
+def _version() -> Column:
+    return F.xxhash64("text", "source")
+
+
 def mix_documents(
     docs: DataFrame,
     weights: tuple[float, ...] = WEIGHTS,
@@ -67,9 +71,22 @@ def mix_documents(
 
     A null text has size 0 and is taken 0 times; null is a source of its own.
     Repeated rows are separate documents. An empty table gives no rows."""
-    order = F.xxhash64("doc_id", F.lit(seed))
-    sized = docs.select(
-        "doc_id", "source", count_words("text").alias("size"), F.pmod(order, F.lit(_SLICES)).alias("slice")
+    return _taken(docs, weights, max_epochs, share, seed).drop("version")
+
+
+def _taken(
+    docs: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    max_epochs: float = MAX_EPOCHS,
+    share: float = 1.0,
+    seed: int = 17,
+) -> DataFrame:
+    """:func:`mix_documents` with ``version``, which tells apart rows that have the same
+    ``doc_id`` or none."""
+    # Rows without an id are ordered by their version, or they would all meet in one slice.
+    order = F.xxhash64(F.coalesce("doc_id", "version"), F.lit(seed))
+    sized = docs.select("doc_id", "source", "text", _version().alias("version")).select(
+        "doc_id", "version", "source", count_words("text").alias("size"), F.pmod(order, F.lit(_SLICES)).alias("slice")
     )
     sized = stored(sized, "mixing-sizes")
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("words"))
@@ -99,12 +116,12 @@ def mix_documents(
     placed = sized.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source")).select("d.*", *[
         f"p.{c}" for c in ("source_size", "target", "epochs", "missing", "cut", "before")
     ])
-    columns = ["doc_id", "size", "source_size", "target"]
+    columns = ["doc_id", "version", "size", "source_size", "target"]
     whole = F.col("epochs") * F.col("size")
     away = placed.where("cut IS NULL OR slice != cut").select(
         *columns, (whole + F.when(F.col("slice") < F.col("cut"), F.col("size")).otherwise(0)).alias("taken")
     )
-    in_slice = Window.partitionBy("source").orderBy(order, "doc_id", "size")
+    in_slice = Window.partitionBy("source").orderBy(order, "doc_id", "size", "version")
     earlier = F.sum("size").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     part = F.greatest(F.lit(0), F.least("size", F.col("missing") - F.col("before") - earlier))
     at_cut = placed.where("slice = cut").select(*columns, (whole + part).alias("taken"))
@@ -115,11 +132,13 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as :func:`mix_documents`
     takes it. A document taken in part counts as taken when half of it is. Rows
     without words are in no mix."""
-    copies = mix_documents(docs, **options).select(
-        "doc_id", F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias("_copies")
+    row = F.struct("doc_id", "version").alias("_row")
+    copies = _taken(docs, **options).select(
+        row, F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias("_copies")
     )
-    copies = copies.where("_copies > 0").groupBy("doc_id").agg(F.max("_copies").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    copies = copies.where("_copies > 0").groupBy("_row").agg(F.max("_copies").alias("_copies"))
+    named = docs.withColumn("_row", F.struct("doc_id", _version().alias("version")))
+    repeated = named.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     return repeated.select(*docs.columns)
 
 
