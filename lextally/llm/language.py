@@ -14,9 +14,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lextally.llm.staging import stored
 from lextally.llm.text import mix
 from lextally.sources.tables import read_table
 
@@ -26,6 +28,13 @@ _GRAMS = (1, 2, 3)
 _BUCKETS = 1 << 15
 _SPACE, _BORDER = ord(" "), ord("|")
 _BLOCK_CHARS = 500_000
+# A mean over n n-grams scatters with 1/sqrt(n): short texts are granted about two
+# standard deviations.
+_SCATTER = 6.0
+# Texts that fit a language less than this below the middle one of its own are taken for
+# it, and at least so many of its own texts are needed to tell.
+_LEEWAY = 1.5
+_LEAST_TEXTS = 10
 
 
 @lru_cache(maxsize=1)
@@ -79,9 +88,10 @@ class LanguageModel:
     log_chances: np.ndarray  # one row per bucket, one column per language
     log_priors: np.ndarray
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        """The likeliest language of each text and its posterior probability."""
-        names, scores = [], []
+    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float]]:
+        """The likeliest language of each text, its posterior probability, and how well
+        the text fits it: the mean log-likelihood of an n-gram, raised for short texts."""
+        names, scores, fits = [], [], []
         for block in _blocks(texts):
             owner, bucket, has_letter = _buckets(block)
             total = np.stack(
@@ -92,7 +102,9 @@ class LanguageModel:
             chance = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
             names += [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, has_letter)]
             scores += np.where(has_letter, chance, 0.0).tolist()
-        return names, scores
+            n_grams = np.bincount(owner, minlength=len(block))
+            fits += ((total.max(axis=1) - self.log_priors[best]) / n_grams + _SCATTER / np.sqrt(n_grams)).tolist()
+        return names, scores, fits
 
 
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +162,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:
-        names, scores = shared.value.predict(texts.to_pylist())
+        names, scores, _ = shared.value.predict(texts.to_pylist())
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     guess = F.arrow_udf(predict, "lang STRING, score DOUBLE")("text")
@@ -165,11 +177,38 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
+def _fit_borders(labelled: DataFrame, model: Broadcast, per_language: int = 2000) -> dict[str, float]:
+    """For each language, how well a text must fit it to be taken for one: no better than
+    the worst of its own texts in ``labelled``, which the model must not have learned
+    from. Languages with too few such texts have no border."""
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
+    sizes = stored(labelled.groupBy("lang").count(), "language-held-out")
+    place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) / 1_000_000
+    sample = labelled.join(F.broadcast(sizes), "lang").where(place < per_language / F.col("count"))
+
+    def own_fit(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        names, _, fits = model.value.predict(texts.to_pylist())
+        return pa.array([f if n == l else None for n, l, f in zip(names, langs.to_pylist(), fits)], pa.float64())
+
+    fits = sample.select("lang", F.arrow_udf(own_fit, "DOUBLE")("text", "lang").alias("fit"))
+    found = fits.groupBy("lang").agg(F.count("fit").alias("n"), F.min("fit").alias("low"), F.median("fit").alias("mid"))
+    return {r.lang: min(r.low, r.mid - _LEEWAY) for r in found.where(F.col("n") >= _LEAST_TEXTS).collect()}
+
+
 def known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in a language that its own labels teach."""
+    """The rows of ``docs`` whose text is in a language that its own labels teach. A text
+    that fits even its likeliest language worse than labelled texts do is in none."""
     model = train_language_model(docs.where(~held_out()))
-    named = identify_languages(docs.withColumnRenamed("lang", "_lang"), model)
-    return named.where(F.col("lang_pred") != UNKNOWN).withColumnRenamed("_lang", "lang").select(*docs.columns)
+    if model is None:
+        return docs.limit(0)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    borders = _fit_borders(docs.where(held_out()), shared)
+
+    def known(texts: pa.Array) -> pa.Array:
+        names, _, fits = shared.value.predict(texts.to_pylist())
+        return pa.array([n != UNKNOWN and f >= borders.get(n, -np.inf) for n, f in zip(names, fits)], pa.bool_())
+
+    return docs.where(F.arrow_udf(known, "BOOLEAN")("text"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
