@@ -1,9 +1,9 @@
 """Language identification with multinomial naive Bayes over character n-grams.
 
 N-grams of letters are hashed into a fixed number of buckets. Training counts
-buckets per language in Spark; the matrix of log probabilities is bounded by the
-buckets and languages, so it is broadcast, and each batch of texts is scored by
-looking up only the buckets that occur in it.
+buckets per language in Spark. The log probabilities are written to the shared work
+folder in blocks of languages, and each batch of texts is scored block by block, so
+memory doesn't grow with the number of languages.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lextally.llm.staging import stored
 from lextally.llm.text import mix
+from lextally.session import new_work_dir
 from lextally.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -35,6 +37,7 @@ _SCATTER = 6.0
 # it, and at least so many of its own texts are needed to tell.
 _LEEWAY = 1.5
 _LEAST_TEXTS = 10
+_BLOCK_LANGUAGES = 64
 
 
 @lru_cache(maxsize=1)
@@ -82,11 +85,20 @@ def _buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(whose), np.concatenate(found), has_letter
 
 
+@lru_cache(maxsize=2)
+def _log_chances(folder: str, first: int) -> np.ndarray:
+    """The block of languages from ``first`` on: one row each, one column per bucket."""
+    fs, root = FileSystem.from_uri(folder)
+    with fs.open_input_stream(f"{root}/{first}", compression=None) as file:
+        return np.frombuffer(file.read(), np.float64).reshape(-1, _BUCKETS)
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
-    log_chances: np.ndarray  # one row per bucket, one column per language
     log_priors: np.ndarray
+    folder: str
+    starts: list[int]  # the first language of each block
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float]]:
         """The likeliest language of each text, its posterior probability, and how well
@@ -94,27 +106,24 @@ class LanguageModel:
         names, scores, fits = [], [], []
         for block in _blocks(texts):
             owner, bucket, has_letter = _buckets(block)
-            total = np.stack(
-                [np.bincount(owner, c[bucket], minlength=len(block)) for c in self.log_chances.T], axis=1
-            )
-            total += self.log_priors
-            best = total.argmax(axis=1)
-            chance = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+            best, top, mass = np.zeros(len(block), np.int64), np.full(len(block), -np.inf), np.zeros(len(block))
+            for first in self.starts:
+                chances = _log_chances(self.folder, first)
+                total = np.stack([np.bincount(owner, c[bucket], minlength=len(block)) for c in chances], axis=1)
+                total += self.log_priors[first : first + len(chances)]
+                high = np.maximum(top, total.max(axis=1))
+                best = np.where(high > top, first + total.argmax(axis=1), best)
+                mass = mass * np.exp(top - high) + np.exp(total - high[:, None]).sum(axis=1)
+                top = high
+            chance = 1 / mass
             names += [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, has_letter)]
             scores += np.where(has_letter, chance, 0.0).tolist()
             n_grams = np.bincount(owner, minlength=len(block))
-            fits += ((total.max(axis=1) - self.log_priors[best]) / n_grams + _SCATTER / np.sqrt(n_grams)).tolist()
+            fits += ((top - self.log_priors[best]) / n_grams + _SCATTER / np.sqrt(n_grams)).tolist()
         return names, scores, fits
 
 
-def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[str, np.ndarray] = {}
-    for batch in batches:
-        texts, langs = batch["text"].to_pylist(), batch["lang"].to_pylist()
-        for lang in sorted(set(langs)):
-            count = totals.setdefault(lang, np.zeros(_BUCKETS, np.int64))
-            for block in _blocks([t for t, l in zip(texts, langs) if l == lang]):
-                count += np.bincount(_buckets(block)[1], minlength=_BUCKETS)
+def _bucket_rows(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for lang, count in totals.items():
         bucket = np.flatnonzero(count)
         yield pa.RecordBatch.from_arrays(
@@ -123,32 +132,56 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def train_language_model(
-    labelled: DataFrame, per_language: int = 2000, max_languages: int = 64
-) -> LanguageModel | None:
-    """Fit the model to ``labelled`` (``doc_id``, ``text``, ``lang``).
+def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[str, np.ndarray] = {}
+    for batch in batches:
+        texts: dict[str, list[str]] = {}
+        for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
+            texts.setdefault(lang, []).append(text)
+        for lang in sorted(texts):
+            if lang not in totals and len(totals) >= _BLOCK_LANGUAGES:
+                yield from _bucket_rows(totals)
+                totals.clear()
+            count = totals.setdefault(lang, np.zeros(_BUCKETS, np.int64))
+            for block in _blocks(texts[lang]):
+                count += np.bincount(_buckets(block)[1], minlength=_BUCKETS)
+    yield from _bucket_rows(totals)
 
-    Of each language, about ``per_language`` documents are used, drawn by a hash of
-    ``doc_id``; of all languages, the ``max_languages`` with the most documents. Rows
-    with a null text or language teach nothing. None if no row is left."""
+
+def _sampled(labelled: DataFrame, per_language: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """About ``per_language`` rows of each language, drawn by a hash of ``doc_id``, and
+    the number of rows each one has. Rows with a null text or language are left out."""
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    if not sizes:
-        return None
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    rate = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], per_language / r["count"])])
-    sample = labelled.where(place < rate[F.col("lang")]).select("text", "lang")
-    counted = sample.mapInArrow(_count_buckets, "lang STRING, bucket BIGINT, n BIGINT")
-    table = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(table["lang"].unique())
-    if not languages:
+    sizes = stored(labelled.groupBy("lang").count(), "language-sizes")
+    place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
+    return labelled.join(F.broadcast(sizes), "lang").where(place < per_language / F.col("count")), sizes
+
+
+def train_language_model(labelled: DataFrame, per_language: int = 2000) -> LanguageModel | None:
+    """Fit the model to ``labelled`` (``doc_id``, ``text``, ``lang``).
+
+    Every language is learned, from about ``per_language`` of its documents. Rows with a
+    null text or language teach nothing. None if no row is left."""
+    sample, sizes = _sampled(labelled, per_language, 0)
+    counted = sample.select("text", "lang").mapInArrow(_count_buckets, "lang STRING, bucket BIGINT, n BIGINT")
+    counted = stored(counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")), "language-buckets")
+    known = {r["lang"]: r["count"] for r in sizes.join(counted, "lang", "left_semi").collect()}
+    if not known:
         return None
-    counts = np.full((_BUCKETS, len(languages)), 0.5)
-    column = {lang: i for i, lang in enumerate(languages)}
-    counts[table["bucket"], table["lang"].map(column)] += table["n"]
-    known = {r["lang"]: r["count"] for r in sizes}
+    languages = sorted(known)
+    starts = list(range(0, len(languages), _BLOCK_LANGUAGES))
+    folder = new_work_dir(labelled.sparkSession, "language-model")
+    fs, root = FileSystem.from_uri(folder)
+    fs.create_dir(root, recursive=True)
+    for first in starts:
+        names = languages[first : first + _BLOCK_LANGUAGES]
+        table = counted.where(F.col("lang").isin(names)).toPandas()
+        counts = np.full((len(names), _BUCKETS), 0.5)
+        counts[table["lang"].map({lang: i for i, lang in enumerate(names)}), table["bucket"]] += table["n"]
+        with fs.open_output_stream(f"{root}/{first}", compression=None) as file:
+            file.write(np.log(counts / counts.sum(axis=1, keepdims=True)).tobytes())
     share = np.array([known[lang] for lang in languages], float)
-    return LanguageModel(languages, np.log(counts / counts.sum(axis=0)), np.log(share / share.sum()))
+    return LanguageModel(languages, np.log(share / share.sum()), folder, starts)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -181,10 +214,7 @@ def _fit_borders(labelled: DataFrame, model: Broadcast, per_language: int = 2000
     """For each language, how well a text must fit it to be taken for one: no better than
     the worst of its own texts in ``labelled``, which the model must not have learned
     from. Languages with too few such texts have no border."""
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    sizes = stored(labelled.groupBy("lang").count(), "language-held-out")
-    place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) / 1_000_000
-    sample = labelled.join(F.broadcast(sizes), "lang").where(place < per_language / F.col("count"))
+    sample, _ = _sampled(labelled, per_language, 1)
 
     def own_fit(texts: pa.Array, langs: pa.Array) -> pa.Array:
         names, _, fits = model.value.predict(texts.to_pylist())
