@@ -77,6 +77,12 @@ def count_words(texts: pa.Array) -> pa.Array:
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word, ASCII letters in either case alike, and the
     index of each text's first word plus the number of all words."""
+    hashes, _, _, bounds = word_spans(data, offsets)
+    return hashes, bounds
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`word_hashes` with the start and the end of each word in between."""
     start, blank = _word_starts(data, offsets)
     # A word ends at the next blank byte or at the end of its text.
     blanks = np.append(np.flatnonzero(blank), len(data))
@@ -92,7 +98,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     inverse[0] = 1
     np.multiply.accumulate(inverse, out=inverse)
     found = (prefix[word_end] - prefix[start]) * inverse[start]
-    return mix(found + (word_end - start).astype(np.uint64)), np.searchsorted(start, offsets)
+    return mix(found + (word_end - start).astype(np.uint64)), start, word_end, np.searchsorted(start, offsets)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
