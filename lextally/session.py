@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -34,3 +34,12 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A path under :func:`work_root` that no run has used yet."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:16]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet under a new name in the work folder, and reread. Rows that
+    several steps need are then computed once, and adaptive execution can split a frequent
+    key of a later join over many tasks."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
