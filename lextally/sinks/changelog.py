@@ -50,6 +50,9 @@ class TotalsChangelog:
         ``batch_id``; return False when that batch was already published."""
         marker = f"{self._markers()}/{batch_id:020d}"
         if hadoop_fs.exists(self.spark, marker):
+            # A stream that replays a micro-batch still has to commit its state for it,
+            # which happens only as its rows are computed.
+            changed.write.format("noop").mode("overwrite").save()
             return False
         folder = f"changes/batch-{batch_id:020d}-{uuid.uuid4().hex}"
         rows = changed.select(*self.keys, F.col(self.value).cast("bigint").alias(self.value)).withColumn(
@@ -58,6 +61,11 @@ class TotalsChangelog:
         rows.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
         return hadoop_fs.create_exclusive(self.spark, marker, folder)
 
+    def changes(self, batch_id: int) -> DataFrame:
+        """The totals that micro-batch ``batch_id`` published."""
+        folder = hadoop_fs.read_small(self.spark, f"{self._markers()}/{batch_id:020d}").strip()
+        return self.spark.read.parquet(f"{self.root}/{folder}").select(*self.keys, self.value)
+
     def _latest_snapshot(self) -> tuple[int, str] | None:
         names = [n for n in hadoop_fs.list_names(self.spark, self._snapshots()) if n.isdigit()]
         if not names:

@@ -55,6 +55,26 @@ def _text_reader(spark: SparkSession, recursive: bool, line_sep: str | None):
     return reader
 
 
+def _scans(
+    spark: SparkSession, paths: str | Sequence[str], recursive: bool, line_sep: str | None
+) -> list[tuple[int, DataFrame]]:
+    """Each distinct path scanned once, with the number of times it was listed. Paths that
+    were listed equally often share a scan. Trees may overlap and key=value folders are read
+    as partitions, so those are scanned by themselves."""
+    groups: dict[tuple[int, str], list[str]] = {}
+    for path, times in Counter(_paths(paths)).items():
+        alone = path if recursive or "=" in path else ""
+        groups.setdefault((times, alone), []).extend(_expanded(spark, path))
+    return [(times, _text_reader(spark, recursive, line_sep).load(found)) for (times, _), found in groups.items()]
+
+
+def _bag(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def read_weighted_lines(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -70,23 +90,11 @@ def read_weighted_lines(
     given twice counts twice without being read twice. Different paths that
     cover the same files still read them once per path. A missing path, or
     a glob matching nothing, raises an error when the frame is built."""
-    groups: dict[tuple[int, str], list[str]] = {}
-    for path, times in Counter(_paths(paths)).items():
-        # One scan per repeat count. Trees may overlap and key=value folders are read as
-        # partitions, so those are scanned by themselves.
-        alone = path if recursive or "=" in path else ""
-        groups.setdefault((times, alone), []).extend(_expanded(spark, path))
-    frames = []
-    for (times, _), found in groups.items():
-        cols = [F.col("value"), F.lit(times).cast("bigint").alias("weight")]
-        if with_path:
-            cols.append(F.col("_metadata.file_path").alias("path"))
-        reader = _text_reader(spark, recursive, line_sep)
-        frames.append(reader.load(found).select(*cols))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    path = [F.col("_metadata.file_path").alias("path")] if with_path else []
+    return _bag([
+        scan.select("value", F.lit(times).cast("bigint").alias("weight"), *path)
+        for times, scan in _scans(spark, paths, recursive, line_sep)
+    ])
 
 
 def read_lines(
@@ -96,16 +104,15 @@ def read_lines(
     line_sep: str | None = None,
 ) -> DataFrame:
     """One row (``value``) per line of the inputs, as a bag: a path listed
-    twice yields its lines twice. ``line_sep`` ends records at that string
-    instead of at LF, CR and CRLF."""
-    frames = [
-        _text_reader(spark, recursive, line_sep).load(_expanded(spark, p)).select("value")
-        for p in _paths(paths)
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    twice yields its lines twice, though it is read once. ``line_sep`` ends
+    records at that string instead of at LF, CR and CRLF."""
+    frames = []
+    for times, scan in _scans(spark, paths, recursive, line_sep):
+        lines = scan.select("value")
+        if times > 1:
+            lines = lines.select("value", F.explode(F.sequence(F.lit(1), F.lit(times)))).select("value")
+        frames.append(lines)
+    return _bag(frames)
 
 
 def read_key_values(

@@ -29,6 +29,8 @@ larger than executor memory, run the session with the RocksDB state store
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,9 +53,12 @@ def _start(
     query_name: str | None,
     state_partitions: int | None,
     compact_every: int,
+    then: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     def publish(changed: DataFrame, batch_id: int) -> None:
         totals.publish(changed, batch_id)
+        if then:
+            then(batch_id)
         if (batch_id + 1) % compact_every == 0:
             totals.compact()
 
@@ -169,15 +174,17 @@ def start_daily_word_count(
     query_name: str | None = None,
     state_partitions: int | None = None,
     compact_every: int = COMPACT_EVERY,
+    then: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Keep ``totals`` (keys ``day DATE, word STRING``) holding the word counts of each
     UTC day on which lines were written. A line that lands late corrects its own day, and
     rows that share a ``line_id`` are copies of one line, which counts once however far
     apart they land. The ids of all lines taken therefore stay in the stream's state,
-    next to one total per day and word."""
+    next to one total per day and word. ``then``, if given, is called with the id of each
+    micro-batch once its totals are published, and again if the micro-batch is replayed."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds(written_at) / 86400).cast("int"))
     lines = stream.dropDuplicates([line_id]).select(day.alias("day"), tokens_of(repair_utf8(col)).alias("words"))
     counts = lines.select("day", F.explode("words").alias("word")).groupBy("day", "word").agg(
         F.count(F.lit(1)).alias("cnt")
     )
-    return _start(counts, totals, checkpoint, trigger, query_name, state_partitions, compact_every)
+    return _start(counts, totals, checkpoint, trigger, query_name, state_partitions, compact_every, then)

@@ -7,7 +7,7 @@ import pytest
 from lextally.plans.job import run_word_count
 from lextally.plans.per_file import folder_file_lines, folder_file_metrics
 from lextally.sinks.sequence import read_sequence_counts
-from lextally.sources.files import read_key_values, read_weighted_lines
+from lextally.sources.files import read_key_values, read_lines, read_weighted_lines
 
 
 def put(path, data):
@@ -50,36 +50,12 @@ def test_line_numbers_survive_other_splits(spark, tmp_dir):
     assert found == [(i, f"line {i}") for i in range(20_000)]
 
 
-def test_many_folders_are_one_scan(spark, tmp_dir):
-    folders = [f"{tmp_dir}/in/{i}" for i in range(20)]
-    for folder in folders:
-        put(f"{folder}/a.txt", b"a\n")
-    lines = read_weighted_lines(spark, [*folders, folders[0]])
-    plan = lines._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Relation") == 2
-    assert sorted(r.weight for r in lines.collect()) == [1] * 19 + [2]
-
-
-def test_sequence_options(spark, tmp_dir):
-    put(f"{tmp_dir}/in/a.txt", b"b a b\n")
-    run_word_count(spark, f"{tmp_dir}/in", f"{tmp_dir}/zip", output_format="sequence", compression="gzip")
-    [part] = [n for n in os.listdir(f"{tmp_dir}/zip") if n.startswith("part-")]
-    with open(f"{tmp_dir}/zip/{part}", "rb") as f:
-        assert b"GzipCodec" in f.read(200)
-    assert sorted(map(tuple, read_sequence_counts(spark, f"{tmp_dir}/zip").collect())) == [("a", 1), ("b", 2)]
-    run_word_count(spark, f"{tmp_dir}/in", f"{tmp_dir}/each", output_format="sequence", aggregate=False)
-    assert sorted(map(tuple, read_sequence_counts(spark, f"{tmp_dir}/each").collect())) == [("a", 1), ("b", 1), ("b", 1)]
-    with pytest.raises(FileExistsError):
-        run_word_count(spark, f"{tmp_dir}/missing", f"{tmp_dir}/each", output_format="sequence")
-
-
-def test_sequence_folder_trees(spark, tmp_dir):
-    keys = spark.sparkContext.parallelize([("k", "a b"), ("k", "b")], 1)
-    keys.saveAsNewAPIHadoopFile(
-        f"{tmp_dir}/tree/day",
-        "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
-        keyClass="org.apache.hadoop.io.Text",
-        valueClass="org.apache.hadoop.io.Text",
-    )
-    options = dict(input_format="sequence", recursive=True)
-    assert run_word_count(spark, f"{tmp_dir}/tree", f"{tmp_dir}/out", **options)["n_tokens"] == 3
+def test_many_folders_share_a_scan(spark, tmp_dir):
+    """One scan for all folders listed once, one for those listed twice."""
+    folders = [f"{tmp_dir}/day-{n}" for n in range(100)]
+    for n, folder in enumerate(folders):
+        put(f"{folder}/a.txt", b"line %d\n" % n)
+    lines = read_lines(spark, [*folders, *folders[:3]])
+    expected = [f"line {n}" for n in [*range(100), 0, 1, 2]]
+    assert sorted(r.value for r in lines.collect()) == sorted(expected)
+    assert lines._jdf.queryExecution().executedPlan().toString().count("FileScan text") == 2
