@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lextally.llm.staging import stored
+from lextally.llm.staging import free_name, stored
 from lextally.sources.tables import read_table
 
 _BLANK = " \t\n\x0b\f\r"
@@ -61,7 +61,7 @@ def _copies(docs: DataFrame) -> DataFrame:
     return members.unionByName(singles)
 
 
-_RESULT = ["row.doc_id", "best.doc_id AS keep_id", "group_size", "row.doc_id <=> best.doc_id AS kept"]
+_RESULT = ["row.doc_id", "best.doc_id AS keep_id", "group_size", "row = best AS kept"]
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -71,15 +71,16 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Of equal texts, the row with the most characters in its original text stays,
     then the smallest ``doc_id``; one without ``doc_id`` only if no copy has any. Null
     and empty texts are equal to each other and to texts of blanks only. A repeated row
-    counts as a copy of itself; both are ``kept``, as they carry the same id. An empty
-    table gives no rows."""
+    counts as a copy of itself; both are ``kept``, as nothing tells them apart. Rows that
+    share a ``doc_id`` but not their text are different rows. An empty table gives no rows."""
     return _copies(docs).selectExpr(*_RESULT)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of equal texts, with all columns of ``docs``."""
-    kept = _copies(docs).where("row = best").select(F.col("row").alias("_row")).distinct()
-    return docs.withColumn("_row", _row()).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    row = free_name(docs, "row")
+    kept = _copies(docs).where("row = best").select(F.col("row").alias(row)).distinct()
+    return docs.withColumn(row, _row()).join(kept, row, "left_semi").dropDuplicates([row]).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Language identification with multinomial naive Bayes over character n-grams.
 
 N-grams of letters are hashed into a fixed number of buckets. Training counts
-buckets per language in Spark. The log probabilities are written to the shared work
-folder in blocks of languages, and each batch of texts is scored block by block, so
-memory doesn't grow with the number of languages.
+buckets per language in Spark. The matrix of log probabilities is broadcast in blocks of
+languages, and each batch of texts is scored block by block.
 """
 
 from __future__ import annotations
@@ -14,14 +13,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lextally.llm.staging import stored
+from lextally.llm.staging import free_name, stored
 from lextally.llm.text import mix
-from lextally.session import new_work_dir
 from lextally.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -85,20 +82,11 @@ def _buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(whose), np.concatenate(found), has_letter
 
 
-@lru_cache(maxsize=2)
-def _log_chances(folder: str, first: int) -> np.ndarray:
-    """The block of languages from ``first`` on: one row each, one column per bucket."""
-    fs, root = FileSystem.from_uri(folder)
-    with fs.open_input_stream(f"{root}/{first}", compression=None) as file:
-        return np.frombuffer(file.read(), np.float64).reshape(-1, _BUCKETS)
-
-
 @dataclass
 class LanguageModel:
     languages: list[str]
     log_priors: np.ndarray
-    folder: str
-    starts: list[int]  # the first language of each block
+    blocks: list[Broadcast]  # one row per language and one column per bucket in each
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float]]:
         """The likeliest language of each text, its posterior probability, and how well
@@ -107,14 +95,14 @@ class LanguageModel:
         for block in _blocks(texts):
             owner, bucket, has_letter = _buckets(block)
             best, top, mass = np.zeros(len(block), np.int64), np.full(len(block), -np.inf), np.zeros(len(block))
-            for first in self.starts:
-                chances = _log_chances(self.folder, first)
+            first = 0
+            for chances in (b.value for b in self.blocks):
                 total = np.stack([np.bincount(owner, c[bucket], minlength=len(block)) for c in chances], axis=1)
                 total += self.log_priors[first : first + len(chances)]
                 high = np.maximum(top, total.max(axis=1))
                 best = np.where(high > top, first + total.argmax(axis=1), best)
                 mass = mass * np.exp(top - high) + np.exp(total - high[:, None]).sum(axis=1)
-                top = high
+                top, first = high, first + len(chances)
             chance = 1 / mass
             names += [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, has_letter)]
             scores += np.where(has_letter, chance, 0.0).tolist()
@@ -169,19 +157,16 @@ def train_language_model(labelled: DataFrame, per_language: int = 2000) -> Langu
     if not known:
         return None
     languages = sorted(known)
-    starts = list(range(0, len(languages), _BLOCK_LANGUAGES))
-    folder = new_work_dir(labelled.sparkSession, "language-model")
-    fs, root = FileSystem.from_uri(folder)
-    fs.create_dir(root, recursive=True)
-    for first in starts:
+    blocks = []
+    for first in range(0, len(languages), _BLOCK_LANGUAGES):
         names = languages[first : first + _BLOCK_LANGUAGES]
         table = counted.where(F.col("lang").isin(names)).toPandas()
         counts = np.full((len(names), _BUCKETS), 0.5)
         counts[table["lang"].map({lang: i for i, lang in enumerate(names)}), table["bucket"]] += table["n"]
-        with fs.open_output_stream(f"{root}/{first}", compression=None) as file:
-            file.write(np.log(counts / counts.sum(axis=1, keepdims=True)).tobytes())
+        chances = np.log(counts / counts.sum(axis=1, keepdims=True))
+        blocks.append(labelled.sparkSession.sparkContext.broadcast(chances))
     share = np.array([known[lang] for lang in languages], float)
-    return LanguageModel(languages, np.log(share / share.sum()), folder, starts)
+    return LanguageModel(languages, np.log(share / share.sum()), blocks)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -192,17 +177,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     if there is no model. Rows are judged by their text alone."""
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:
-        names, scores, _ = shared.value.predict(texts.to_pylist())
+        names, scores, _ = model.predict(texts.to_pylist())
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    guess = F.arrow_udf(predict, "lang STRING, score DOUBLE")("text")
-    guessed = docs.withColumn("_guess", guess)
-    return guessed.select(
-        *docs.columns, F.col("_guess.lang").alias("lang_pred"), F.col("_guess.score").alias("score")
-    )
+    name = free_name(docs, "guess")
+    guessed = docs.withColumn(name, F.arrow_udf(predict, "lang STRING, score DOUBLE")("text"))
+    guess = F.col(name)
+    return guessed.select(*docs.columns, guess["lang"].alias("lang_pred"), guess["score"].alias("score"))
 
 
 def held_out() -> Column:
@@ -210,14 +193,14 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def _fit_borders(labelled: DataFrame, model: Broadcast, per_language: int = 2000) -> dict[str, float]:
+def _fit_borders(labelled: DataFrame, model: LanguageModel, per_language: int = 2000) -> dict[str, float]:
     """For each language, how well a text must fit it to be taken for one: no better than
     the worst of its own texts in ``labelled``, which the model must not have learned
     from. Languages with too few such texts have no border."""
     sample, _ = _sampled(labelled, per_language, 1)
 
     def own_fit(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        names, _, fits = model.value.predict(texts.to_pylist())
+        names, _, fits = model.predict(texts.to_pylist())
         return pa.array([f if n == l else None for n, l, f in zip(names, langs.to_pylist(), fits)], pa.float64())
 
     fits = sample.select("lang", F.arrow_udf(own_fit, "DOUBLE")("text", "lang").alias("fit"))
@@ -227,15 +210,15 @@ def _fit_borders(labelled: DataFrame, model: Broadcast, per_language: int = 2000
 
 def known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in a language that its own labels teach. A text
-    that fits even its likeliest language worse than labelled texts do is in none."""
+    that fits even its likeliest language worse than labelled texts do is in none. If no row
+    has a label, nothing tells which languages are known, and all rows stay."""
     model = train_language_model(docs.where(~held_out()))
     if model is None:
-        return docs.limit(0)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    borders = _fit_borders(docs.where(held_out()), shared)
+        return docs
+    borders = _fit_borders(docs.where(held_out()), model)
 
     def known(texts: pa.Array) -> pa.Array:
-        names, _, fits = shared.value.predict(texts.to_pylist())
+        names, _, fits = model.predict(texts.to_pylist())
         return pa.array([n != UNKNOWN and f >= borders.get(n, -np.inf) for n, f in zip(names, fits)], pa.bool_())
 
     return docs.where(F.arrow_udf(known, "BOOLEAN")("text"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lextally.llm.staging import stored
+from lextally.llm.staging import free_name, stored
 from lextally.llm.text import count_words
 from lextally.sources.tables import read_table
 
@@ -132,13 +132,14 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as :func:`mix_documents`
     takes it. A document taken in part counts as taken when half of it is. Rows
     without words are in no mix."""
-    row = F.struct("doc_id", "version").alias("_row")
+    row, times = free_name(docs, "row"), free_name(docs, "times")
     copies = _taken(docs, **options).select(
-        row, F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias("_copies")
+        F.struct("doc_id", "version").alias(row),
+        F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias(times),
     )
-    copies = copies.where("_copies > 0").groupBy("_row").agg(F.max("_copies").alias("_copies"))
-    named = docs.withColumn("_row", F.struct("doc_id", _version().alias("version")))
-    repeated = named.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    copies = copies.where(F.col(times) > 0).groupBy(row).agg(F.max(times).alias(times))
+    named = docs.withColumn(row, F.struct("doc_id", _version().alias("version")))
+    repeated = named.join(copies, row).select(*docs.columns, F.explode(F.sequence(F.lit(1), times)).alias(times))
     return repeated.select(*docs.columns)
 
 

@@ -18,11 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lextally.llm.components import connected_components
-from lextally.llm.staging import stored
+from lextally.llm.staging import free_name, stored
 from lextally.llm.text import mix, shingle_sets
 from lextally.sources.tables import read_table
 
@@ -73,12 +73,13 @@ def _sketcher(words: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
+                    batch["row"],
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(sums, np.uint64).view(np.int64)),
                     pa.array(np.array(others, np.uint64).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
                 ],
-                ["doc_id", "n_shingles", "set_sum", "set_mix", "bands"],
+                ["doc_id", "row", "n_shingles", "set_sum", "set_mix", "bands"],
             )
 
     return sketch
@@ -178,6 +179,11 @@ def _next_hubs(members: DataFrame, done: DataFrame, roots: DataFrame, limit: int
     return others.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= limit).select("rep")
 
 
+def _row() -> Column:
+    """A key for each row, also for those that share a ``doc_id`` or have none."""
+    return F.xxhash64("doc_id", "text")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, share: int = 80, hubs: int = _HUBS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over
     links) and ``kept`` for every row of ``docs`` (``doc_id``, ``text``; other columns are
@@ -186,15 +192,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: int = 80, hubs: int
 
     A text with fewer words is one shingle. A null text, or one without words, has an
     empty set and is linked with nothing. Repeated rows are copies and get the same
-    component. An empty table gives no rows."""
-    rows = docs.select("doc_id", "text")
+    component. Rows may share a ``doc_id`` or have none; a component of rows without any has
+    no id either, and none of it is ``kept``. An empty table gives no rows."""
+    rows = docs.select("doc_id", _row().alias("row"), "text")
     cards = rows.mapInArrow(
-        _sketcher(words), "doc_id BIGINT, n_shingles BIGINT, set_sum BIGINT, set_mix BIGINT, bands ARRAY<BIGINT>"
+        _sketcher(words), "doc_id BIGINT, row BIGINT, n_shingles BIGINT, set_sum BIGINT, set_mix BIGINT, bands ARRAY<BIGINT>"
     )
     cards = stored(cards, "near-dedup-sketches")
     same_set = ["n_shingles", "set_sum", "set_mix"]
     sets = cards.where("n_shingles > 0").groupBy(*same_set).agg(
-        F.min("doc_id").alias("rep"), F.first("bands").alias("bands")
+        F.min("row").alias("rep"), F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")
     )
     sets = stored(sets, "near-dedup-sets")
 
@@ -210,7 +217,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: int = 80, hubs: int
     )
     sizes = stored(sizes, "near-dedup-families")
     families = found.join(sizes, "root").select(F.col("root").alias("family"), F.col("node").alias("rep"), "n_shingles", "shards", "n_members")
-    members = families.join(rows.withColumnRenamed("doc_id", "rep"), "rep")
+    members = families.join(rows.select(F.col("row").alias("rep"), "text"), "rep")
     members = members.withColumn("shard", F.pmod(F.xxhash64("rep"), F.col("shards")).cast("int"))
     members = stored(members, "near-dedup-members")
 
@@ -227,19 +234,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: int = 80, hubs: int
         links = links.unionByName(stored(_links_to_hubs(members, chosen, words, share), "near-dedup-links"))
         roots, done = connected_components(links), done.unionByName(chosen)
 
-    classes = sets.join(roots, sets["rep"] == roots["node"], "left").select(
-        *same_set, F.coalesce("root", "rep").alias("class")
+    linked = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+    linked = linked.join(sets.select(F.col("rep").alias("node"), "first_id"), "node")
+    lowest = stored(linked.groupBy("root").agg(F.min("first_id").alias("lowest_id")), "near-dedup-components")
+    linked = linked.join(lowest, "root").select("node", "lowest_id")
+    classes = sets.join(linked, sets["rep"] == linked["node"], "left").select(
+        *same_set, F.coalesce("lowest_id", "first_id").alias("class")
     )
     component = F.coalesce("class", "doc_id")
     return cards.join(classes, same_set, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, share: int = 80) -> DataFrame:
-    """One document of each component of near duplicates, with all columns of ``docs``."""
-    dropped = near_duplicates(docs, words, share).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of each component of near duplicates, with all columns of ``docs``. Rows
+    without words have no near duplicates and stay, but a repeated row stays once."""
+    row = free_name(docs, "row")
+    found = near_duplicates(docs.select(_row().alias("doc_id"), "text"), words, share)
+    dropped = found.where("NOT kept").select(F.col("doc_id").alias(row)).distinct()
+    keyed = docs.withColumn(row, _row())
+    return keyed.join(dropped, row, "left_anti").dropDuplicates([row]).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each task packs its own documents first, best fit with the longest ones first.
 Sequences that are nearly full are done. The others travel on as items: they are
-dealt to ever fewer tasks and packed again, until further rounds gain nothing. A
+dealt to ever fewer tasks and packed again, up to as few as can hold them. A
 sequence holds at most as many pieces as tokens, so every row stays small.
 """
 
@@ -148,13 +148,14 @@ def pack_documents(
     done, left = bins.where(full), bins.where(~full)
     count, tasks = left.count(), left.rdd.getNumPartitions()
     while tasks > 1 and count > 1:
-        tasks = max(-(-tasks // 8), -(-count // _BLOCK_ITEMS))
+        above, tasks = tasks, max(-(-tasks // 8), -(-count // _BLOCK_ITEMS))
         first_piece = F.col("pieces")[0]
         dealt = left.repartition(tasks, F.xxhash64(first_piece["doc_id"], first_piece["piece"]))
         bins = stored(dealt.mapInArrow(pack, _BIN), "packing")
         done, left = done.unionByName(bins.where(full)), bins.where(~full)
         before, count = count, left.count()
-        if count > 0.98 * before:
+        # Fewer tasks can't hold what is left, and packing it again gains nothing.
+        if tasks >= above and count > 0.98 * before:
             break
     packed = done.unionByName(left).withColumn("sequence_id", F.monotonically_increasing_id())
     return packed.select("fill", "sequence_id", F.inline("pieces")).select(

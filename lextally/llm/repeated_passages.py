@@ -278,13 +278,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES) -> Da
     Every byte inside a string of ``length`` bytes that also starts elsewhere, in the same
     text or another one, is removed; all occurrences go. A null text counts as empty, and
     texts shorter than ``length`` stay whole. Repeated rows are copies of each other and
-    lose all such strings. An empty table gives no rows."""
+    lose all such strings. Rows may share a ``doc_id`` or have none. An empty table gives no
+    rows."""
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"))
-    ranges = repeated_ranges(docs, length).groupBy("doc_id", "version").agg(
+    row, version = F.xxhash64("doc_id", text), F.xxhash64(text)
+    docs = docs.select("doc_id", row.alias("row"), version.alias("version"), text.alias("text"))
+    ranges = repeated_ranges(docs.select(F.col("row").alias("doc_id"), "version", "text"), length)
+    ranges = ranges.groupBy(F.col("doc_id").alias("row"), "version").agg(
         F.collect_list(F.struct("start", "end")).alias("ranges")
     )
-    joined = docs.join(ranges, ["doc_id", "version"], "left").select("doc_id", "text", "ranges")
+    joined = docs.join(ranges, ["row", "version"], "left").select("doc_id", "text", "ranges")
     return joined.mapInArrow(_remover, "doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT, n_spans BIGINT, kept BINARY")
 
 

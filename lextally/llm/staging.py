@@ -16,6 +16,14 @@ from pyspark.sql import DataFrame
 from lextally.session import new_work_dir
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet under a new name in the work folder, and reread."""
     spark = df.sparkSession
