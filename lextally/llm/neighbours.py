@@ -4,6 +4,9 @@ A bounded sample is split again and again until every cluster is small; the cent
 define posting lists of similar size. A vector near a border is replicated to several
 lists. Centroids are searched over an in-memory neighbour graph, and a query reads only
 the lists whose centroids are not much farther than the nearest one.
+
+The sample is bounded, so in a large table its lists get long. The task that holds a long
+list splits it again in the same way, with centroids and a graph of its own.
 """
 
 from __future__ import annotations
@@ -19,7 +22,13 @@ from pyspark.sql import functions as F
 from lextally.llm.staging import stored
 from lextally.sources.tables import read_table
 
-_DEGREE, _PIVOTS = 24, 64
+_DEGREE, _FAR_LINKS, _PIVOTS = 24, 8, 64
+# A narrower search too often misses the nearest centroid.
+_BEAM = 16
+# A list longer than this many times the wanted size is split again.
+_LONG = 8
+# The vectors of one list that a task holds at most, on average.
+_SHARD_VECTORS = 65_536
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -51,7 +60,8 @@ def balanced_centroids(sample: np.ndarray, size: int, seed: int = 5) -> np.ndarr
 
 @dataclass
 class CentroidGraph:
-    """Centroids linked to their nearest ones, searched best first from fixed pivots."""
+    """Centroids linked to their nearest ones, searched best first from fixed pivots. A few
+    links to any others lead out of groups of centroids that only know each other."""
 
     centroids: np.ndarray
     links: np.ndarray
@@ -62,7 +72,11 @@ class CentroidGraph:
         for first in range(0, len(centroids), 1024):
             near = _distances(centroids[first : first + 1024], centroids)
             links.append(np.argpartition(near, degree - 1, axis=1)[:, :degree])
-        return cls(centroids, np.concatenate(links))
+        far = np.random.default_rng(9).integers(0, len(centroids), (len(centroids), _FAR_LINKS))
+        links = np.sort(np.concatenate([np.concatenate(links), far], axis=1), axis=1)
+        # A link met twice becomes one to the centroid itself, which no search follows.
+        again = np.diff(links, axis=1, prepend=-1) == 0
+        return cls(centroids, np.where(again, np.arange(len(centroids))[:, None], links))
 
     def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` nearest centroids found for each vector, nearest first, and their
@@ -99,19 +113,37 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1)
 
 
-def _assigner(shared, width: int, ratio: float):
-    """Each vector with every list it belongs to: the nearest, and those whose centroids
-    are at most ``ratio`` times as far."""
+@dataclass
+class Reach:
+    """To how many lists a vector goes at most, and how much farther than the nearest
+    centroid theirs may be."""
+
+    lists: int
+    ratio: float
+
+    def assign(self, graph: CentroidGraph, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``vectors`` and the lists they belong to."""
+        rows, lists = [], []
+        for first in range(0, len(vectors), 1024):
+            found, far = graph.search(vectors[first : first + 1024], max(self.lists, _BEAM))
+            found, far = found[:, : self.lists], far[:, : self.lists]
+            row, column = np.nonzero(far <= self.ratio * far[:, :1])
+            rows.append(row + first)
+            lists.append(found[row, column])
+        return np.concatenate(rows), np.concatenate(lists)
+
+
+def _assigner(shared, reach: Reach):
+    """Each vector with every list it belongs to."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, whole.num_rows, 1024):
                 batch = whole.slice(first, 1024)
-                lists, far = shared.value.search(_matrix(batch["embedding"]), width)
-                row, column = np.nonzero(far <= ratio * far[:, :1])
+                row, lists = reach.assign(shared.value, _matrix(batch["embedding"]))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(lists[row, column].astype(np.int32)),
+                        pa.array(lists.astype(np.int32)),
                         *(c.take(pa.array(row)) for c in (batch["vec_id"], batch["embedding"])),
                     ],
                     ["list", "vec_id", "embedding"],
@@ -120,16 +152,33 @@ def _assigner(shared, width: int, ratio: float):
     return assign
 
 
-def _searcher(k: int):
+def _candidates(vectors: np.ndarray, wanted: np.ndarray, size: int, stored_in: Reach, read: Reach) -> Iterator[np.ndarray]:
+    """For each row of ``wanted``, the rows of ``vectors`` to compare it with: all of a
+    short list, those of the nearest parts of a long one."""
+    if len(vectors) <= _LONG * size:
+        yield from (np.arange(len(vectors)) for _ in wanted)
+        return
+    graph = CentroidGraph.build(balanced_centroids(vectors, size))
+    rows, parts = stored_in.assign(graph, vectors)
+    rows, parts = rows[np.argsort(parts, kind="stable")], np.sort(parts)
+    bounds = np.searchsorted(parts, np.arange(len(graph.centroids) + 1))
+    queries, probed = read.assign(graph, wanted)
+    for own in np.split(probed, np.searchsorted(queries, np.arange(1, len(wanted)))):
+        yield np.unique(np.concatenate([rows[bounds[p] : bounds[p + 1]] for p in own]))
+
+
+def _searcher(k: int, size: int, stored_in: Reach, read: Reach):
     def search(postings: pa.Table, queries: pa.Table) -> pa.Table:
-        """The ``k`` nearest postings of each query in one shard of a list."""
+        """The ``k`` nearest postings found for each query in one shard of a list."""
         out: list[list[np.ndarray]] = [[], [], []]
         if postings.num_rows and queries.num_rows:
-            ids = postings["vec_id"].to_numpy()
+            all_ids = postings["vec_id"].to_numpy()
             vectors = _matrix(postings["embedding"].combine_chunks())
             wanted = _matrix(queries["embedding"].combine_chunks())
-            for probe, query in zip(queries["vec_id"].to_pylist(), wanted):
-                far = np.sqrt(((vectors - query) ** 2).sum(axis=1))
+            near_rows = _candidates(vectors, wanted, size, stored_in, read)
+            for probe, query, rows in zip(queries["vec_id"].to_pylist(), wanted, near_rows):
+                ids = all_ids[rows]
+                far = np.sqrt(((vectors[rows] - query) ** 2).sum(axis=1))
                 if len(far) > k:
                     near = np.flatnonzero(far <= np.partition(far, k - 1)[k - 1])
                 else:
@@ -172,8 +221,9 @@ def nearest_neighbours(
 
     Both tables hold ``vec_id`` and ``embedding``; other columns are ignored, and a query is
     no neighbour of itself. The index is fitted on the ``sample_size`` vectors with the
-    smallest hashes, and holds every vector. Lists grow with the table once the sample is
-    used up, and are then searched in shards of about ``list_size`` vectors.
+    smallest hashes, and holds every vector. Lists that are long because the table is much
+    larger than the sample are split again where they are searched, into parts of about
+    ``list_size`` vectors.
 
     Vectors that are null, zero, of an unusual length, or hold null or non-finite components
     take no part. Of equal vectors only the ``k + 1`` smallest ids can matter, so only those
@@ -192,9 +242,10 @@ def nearest_neighbours(
     graph = CentroidGraph.build(balanced_centroids(rows, max(1, min(list_size, len(rows) * list_size // n + 16))))
     shared = spark.sparkContext.broadcast(graph)
 
-    shards = max(1, n // (4 * list_size * len(graph.centroids)))
+    kept_in, read = Reach(max_replicas, replica_ratio), Reach(max_probes, probe_ratio)
+    shards = -(-n * max_replicas // (_SHARD_VECTORS * len(graph.centroids)))
     schema = "list INT, vec_id BIGINT, embedding ARRAY<FLOAT>"
-    postings = indexed.mapInArrow(_assigner(shared, max_replicas, replica_ratio), schema)
+    postings = indexed.mapInArrow(_assigner(shared, kept_in), schema)
     postings = postings.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
 
     asked = _usable(queries)
@@ -202,12 +253,12 @@ def nearest_neighbours(
     members = asked.join(probes.withColumnRenamed("vec_id", "probe"), "embedding").select(
         F.col("vec_id").alias("query_id"), "probe"
     )
-    routed = probes.select("vec_id", "embedding").mapInArrow(_assigner(shared, max_probes, probe_ratio), schema)
+    routed = probes.select("vec_id", "embedding").mapInArrow(_assigner(shared, read), schema)
     routed = routed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     found = (
         postings.groupBy("list", "shard")
         .cogroup(routed.groupBy("list", "shard"))
-        .applyInArrow(_searcher(k + 1), "probe BIGINT, vec_id BIGINT, score DOUBLE")
+        .applyInArrow(_searcher(k + 1, list_size, kept_in, read), "probe BIGINT, vec_id BIGINT, score DOUBLE")
     )
     best = Window.partitionBy("probe").orderBy("score", "vec_id")
     found = found.distinct().withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
