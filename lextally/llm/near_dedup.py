@@ -6,10 +6,12 @@ still empty, and after as many rounds as bins each round serves one bin alone, s
 every coordinate fills. Texts that agree on a band of coordinates are candidates.
 
 Candidates form families. Within a family, some texts (hubs) are compared with all
-others on their full sets. A family that fits the number of hubs is settled by one
-round. In a larger one, most texts soon are in one component, and only the others
-still have to be hubs: no link between components is missed, and a group of copies is
-never expanded into pairs.
+others on their full sets. That settles a family no larger than the number of hubs, and
+most of a group of copies of any size. What a larger family leaves open is looked for
+where it can be: among texts that agree on a band but are in different components. Each
+such bucket gets hubs of its own, round by round, until all its texts are in one
+component or compared. So no link between components is missed, a group of copies is
+never expanded into pairs, and texts that are only loosely alike meet in small buckets.
 """
 
 from __future__ import annotations
@@ -139,10 +141,10 @@ def _comparer(words: int, share: int):
 
 
 def _links_to_hubs(members: DataFrame, hubs: DataFrame, words: int, share: int) -> DataFrame:
-    """Links between ``hubs`` (``rep``) and the members of their families. A family's
+    """Links between ``hubs`` (``family``, ``rep``) and the members of their families. A family's
     members are dealt to shards and its hubs to blocks, both of bounded size, and each
     shard meets each block by itself."""
-    chosen = members.join(hubs, "rep", "left_semi")
+    chosen = members.join(hubs, ["family", "rep"], "left_semi")
     large = F.col("shards") > 1
     blocks = chosen.where(large).groupBy("family").agg(
         F.ceil(F.sum("n_shingles") / _SHARD_SHINGLES).cast("int").alias("blocks")
@@ -165,18 +167,51 @@ def _links_to_hubs(members: DataFrame, hubs: DataFrame, words: int, share: int)
     return dealt.mapInArrow(_comparer(words, share), "a BIGINT, b BIGINT")
 
 
+def _with_root(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """``texts`` (``rep``) with the ``root`` of their component so far."""
+    found = texts.join(roots, texts["rep"] == roots["node"], "left")
+    return found.select(*(texts[c] for c in texts.columns), F.coalesce("root", "rep").alias("root"))
+
+
+def _open_buckets(members: DataFrame, done: DataFrame, bands: DataFrame, roots: DataFrame) -> DataFrame:
+    """New families of those ``members`` that weren't hubs (``done``): texts that agree on a
+    band and are in more than one component. Bands that bring the same texts together
+    count once."""
+    left = _with_root(members.select("rep", "n_shingles").join(done, "rep", "left_anti"), roots)
+    met = stored(left.join(bands, "rep"), "near-dedup-met")
+    buckets = met.groupBy("band").agg(
+        F.bit_xor("rep").alias("same"),
+        F.bit_xor(F.xxhash64("rep")).alias("texts"),
+        F.ceil(F.sum("n_shingles") / _SHARD_SHINGLES).cast("int").alias("shards"),
+        F.min("root").alias("low"),
+        F.max("root").alias("high"),
+    )
+    buckets = buckets.where("low != high").groupBy("same", "texts").agg(
+        F.min("band").alias("band"), F.min("shards").alias("shards")
+    )
+    buckets = stored(buckets.select("band", "shards"), "near-dedup-buckets")
+    found = met.join(buckets, "band").select(F.col("band").alias("family"), "rep", "n_shingles", "shards")
+    return found.join(members.select("rep", "text"), "rep").withColumn("shard", _shard())
+
+
 def _next_hubs(members: DataFrame, done: DataFrame, roots: DataFrame, limit: int) -> DataFrame:
     """Texts that may still have an unseen link: those not compared with all of their
     family yet, outside the component that most such texts are in."""
-    left = members.select("family", "rep").join(done, "rep", "left_anti")
-    left = left.join(roots, left["rep"] == roots["node"], "left").select(
-        "family", "rep", F.coalesce("root", "rep").alias("root")
-    )
+    left = _with_root(members.select("family", "rep").join(done, ["family", "rep"], "left_anti"), roots)
     sizes = left.groupBy("family", "root").count()
     main = sizes.groupBy("family").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
+    return _some(left.join(main, "family").where("root != main"), limit)
+
+
+def _some(texts: DataFrame, limit: int) -> DataFrame:
+    """Up to ``limit`` texts of each family, in an order that has nothing to do with them."""
     order = Window.partitionBy("family").orderBy(F.xxhash64("rep"), "rep")
-    others = left.join(main, "family").where("root != main")
-    return others.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= limit).select("rep")
+    turns = texts.select("family", "rep").withColumn("turn", F.row_number().over(order))
+    return turns.where(F.col("turn") <= limit).select("family", "rep")
+
+
+def _shard() -> Column:
+    return F.pmod(F.xxhash64("rep"), F.col("shards")).cast("int")
 
 
 def _row() -> Column:
@@ -218,21 +253,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, share: int = 80, hubs: int
     sizes = stored(sizes, "near-dedup-families")
     families = found.join(sizes, "root").select(F.col("root").alias("family"), F.col("node").alias("rep"), "n_shingles", "shards", "n_members")
     members = families.join(rows.select(F.col("row").alias("rep"), "text"), "rep")
-    members = members.withColumn("shard", F.pmod(F.xxhash64("rep"), F.col("shards")).cast("int"))
-    members = stored(members, "near-dedup-members")
+    members = stored(members.withColumn("shard", _shard()), "near-dedup-members")
 
-    order = Window.partitionBy("family").orderBy(F.xxhash64("rep"), "rep")
-    chosen = members.select("family", "rep").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= hubs)
-    chosen = stored(chosen.select("rep"), "near-dedup-hubs")
+    chosen = stored(_some(members, hubs), "near-dedup-hubs")
     links = stored(_links_to_hubs(members, chosen, words, share), "near-dedup-links")
-    roots, done = connected_components(links), chosen
-    while members.where(F.col("n_members") > hubs).limit(1).count():
-        hubs *= 2
-        chosen = stored(_next_hubs(members, done, roots, hubs), "near-dedup-hubs")
-        if not chosen.limit(1).count():
-            break
-        links = links.unionByName(stored(_links_to_hubs(members, chosen, words, share), "near-dedup-links"))
-        roots, done = connected_components(links), done.unionByName(chosen)
+    roots = connected_components(links)
+    large = members.where(F.col("n_members") > hubs)
+    if large.limit(1).count():
+        members = stored(_open_buckets(large, chosen, bands, roots), "near-dedup-members")
+        done = chosen.limit(0)
+        while (chosen := stored(_next_hubs(members, done, roots, hubs), "near-dedup-hubs")).limit(1).count():
+            met = members.join(chosen.select("family").distinct(), "family", "left_semi")
+            links = links.unionByName(stored(_links_to_hubs(met, chosen, words, share), "near-dedup-links"))
+            roots, done = connected_components(links), done.unionByName(chosen)
+            hubs *= 2
 
     linked = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     linked = linked.join(sets.select(F.col("rep").alias("node"), "first_id"), "node")
