@@ -145,12 +145,13 @@ def vocabulary_overlap(df: DataFrame, group: str = "source", col: str = "value",
     # Repeats go first: sketches then take each word of a group once.
     sketches = words.distinct().groupBy(group).agg(F.theta_sketch_agg("word", lg_k).alias("sketch"))
     sketches = stored(sketches, "overlap-sketches")
-    names = [r[0] for r in sketches.select(group).collect()]
-    partner = F.explode(F.lit(names) if names else F.array().cast("array<string>"))
-    met = sketches.withColumn("partner", partner).where(F.col(group) != F.col("partner"))
-    pairs = met.groupBy(F.least(group, "partner").alias(f"{group}_a"), F.greatest(group, "partner").alias(f"{group}_b")).agg(
-        F.theta_sketch_estimate(F.theta_union_agg("sketch", lg_k)).cast("double").alias("n_either_est"),
-        F.theta_sketch_estimate(F.theta_intersection_agg("sketch")).cast("double").alias("both"),
+    # Sketches meet where they are read: a shuffle would carry each one once for every partner.
+    a, b = (sketches.select(F.col(group).alias(f"{group}_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    pairs = a.crossJoin(b).where(F.col(f"{group}_a") < F.col(f"{group}_b")).select(
+        f"{group}_a",
+        f"{group}_b",
+        F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", lg_k)).cast("double").alias("n_either_est"),
+        F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")).cast("double").alias("both"),
     )
     share = F.least(F.lit(1.0), F.col("both") / F.col("n_either_est"))
     return pairs.select(f"{group}_a", f"{group}_b", "n_either_est", share.alias("overlap_est"))

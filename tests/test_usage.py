@@ -128,3 +128,9 @@ def test_vocabulary_overlap(spark, lg_k):
         assert abs(row.n_either_est - either) <= error * either
         assert abs(row.overlap_est - both / either) <= error
     assert vocabulary.vocabulary_overlap(df.limit(0)).count() == 0
+
+
+def test_sketches_are_not_shuffled_for_each_partner(spark):
+    df = spark.createDataFrame([(s, f"{s} x") for s in "abc"], "source STRING, value STRING")
+    plan = vocabulary.vocabulary_overlap(df)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
