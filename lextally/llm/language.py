@@ -136,22 +136,12 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from _bucket_rows(totals)
 
 
-def _sampled(labelled: DataFrame, per_language: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """About ``per_language`` rows of each language, drawn by a hash of ``doc_id``, and
-    the number of rows each one has. Rows with a null text or language are left out."""
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    sizes = stored(labelled.groupBy("lang").count(), "language-sizes")
-    place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
-    return labelled.join(F.broadcast(sizes), "lang").where(place < per_language / F.col("count")), sizes
-
-
-def train_language_model(labelled: DataFrame, per_language: int = 2000) -> LanguageModel | None:
-    """Fit the model to ``labelled`` (``doc_id``, ``text``, ``lang``).
-
-    Every language is learned, from about ``per_language`` of its documents. Rows with a
-    null text or language teach nothing. None if no row is left."""
-    sample, sizes = _sampled(labelled, per_language, 0)
-    counted = sample.select("text", "lang").mapInArrow(_count_buckets, "lang STRING, bucket BIGINT, n BIGINT")
+def train_language_model(labelled: DataFrame) -> LanguageModel | None:
+    """Fit the model to all of ``labelled`` (``text``, ``lang``). Rows with a null text or
+    language teach nothing. None if no row is left."""
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
+    sizes = labelled.groupBy("lang").count()
+    counted = labelled.mapInArrow(_count_buckets, "lang STRING, bucket BIGINT, n BIGINT")
     counted = stored(counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")), "language-buckets")
     known = {r["lang"]: r["count"] for r in sizes.join(counted, "lang", "left_semi").collect()}
     if not known:
@@ -193,18 +183,20 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def _fit_borders(labelled: DataFrame, model: LanguageModel, per_language: int = 2000) -> dict[str, float]:
+def _fit_borders(labelled: DataFrame, model: LanguageModel) -> dict[str, float]:
     """For each language, how well a text must fit it to be taken for one: no better than
     the worst of its own texts in ``labelled``, which the model must not have learned
     from. Languages with too few such texts have no border."""
-    sample, _ = _sampled(labelled, per_language, 1)
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
 
     def own_fit(texts: pa.Array, langs: pa.Array) -> pa.Array:
         names, _, fits = model.predict(texts.to_pylist())
         return pa.array([f if n == l else None for n, l, f in zip(names, langs.to_pylist(), fits)], pa.float64())
 
-    fits = sample.select("lang", F.arrow_udf(own_fit, "DOUBLE")("text", "lang").alias("fit"))
-    found = fits.groupBy("lang").agg(F.count("fit").alias("n"), F.min("fit").alias("low"), F.median("fit").alias("mid"))
+    fits = labelled.select("lang", F.arrow_udf(own_fit, "DOUBLE")("text", "lang").alias("fit"))
+    # A median keeps every different value: rounded, they are few for any number of texts.
+    middle = F.median(F.round("fit", 4)).alias("mid")
+    found = fits.groupBy("lang").agg(F.count("fit").alias("n"), F.min("fit").alias("low"), middle)
     return {r.lang: min(r.low, r.mid - _LEEWAY) for r in found.where(F.col("n") >= _LEAST_TEXTS).collect()}
 
 
