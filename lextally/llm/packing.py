@@ -109,8 +109,7 @@ def _splitter(path: str, capacity: int, end_id: int):
         encoder = text_encoder(path)
         for batch in batches:
             rows = []
-            texts = (t.as_py() for t in batch["text"])
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 ids += end
                 n = len(ids) // 4
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]

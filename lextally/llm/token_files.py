@@ -139,8 +139,7 @@ def _writer(folder: str, tokenizer_path: str, end_id: int):
 
         fs.create_dir(root, recursive=True)
         for batch in batches:
-            texts = (t.as_py() for t in batch["text"])
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 part = np.append(np.frombuffer(ids, np.uint32), np.uint32(end_id)).astype(f"<u{width}")
                 doc_ids.append(doc_id)
                 lengths.append(len(part))
