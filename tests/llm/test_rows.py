@@ -78,6 +78,23 @@ def test_repeated_passages_without_ids(spark, texts, monkeypatch, bound):
     assert sorted(bytes(r.kept) for r in found) == sorted(expected)
 
 
+def test_remaining_text_can_be_read(spark, texts, tmp_dir):
+    """é and © end in the same byte, so the second passage begins inside them."""
+    shared, accented = texts[1][:450], texts[7][:450]
+    bodies = {
+        1: (f"{texts[2]}{shared}<", f"{texts[2]}<"),
+        2: (f">{shared}{texts[3]}", f">{texts[3]}"),
+        3: (f"{texts[4]}é{accented}<", f"{texts[4]}\ufffd<"),
+        4: (f"{texts[5]}©{accented}>", f"{texts[5]}\ufffd>"),
+        5: (texts[8], texts[8]),
+        6: (None, ""),
+    }
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in bodies.items()], "doc_id BIGINT, text STRING")
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    found = repeated_passages.document_remainders(spark, tmp_dir).collect()
+    assert {r.doc_id: r.text for r in found} == {i: left for i, (_, left) in bodies.items()}
+
+
 def test_packing_merges_over_all_tasks(spark, monkeypatch):
     """Sequences that start out alone in 64 tasks end up together. Blocks of 16 items still
     leave several tasks at the last level."""
